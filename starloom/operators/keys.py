@@ -43,7 +43,7 @@ def max_key(stored: DataFrame, key: str) -> int:
     return int(stored.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).first()[0])
 
 
-def number_rows(df: DataFrame, order_by: Sequence[Column], key: str, start: int) -> DataFrame:
+def number_rows(df: DataFrame, order_by: Sequence[Column], key: str, start: int | Column) -> DataFrame:
     """Consecutive keys ``start+1 ..`` in ``order_by`` order, without gaps, at any size.
 
     A global ``row_number`` would pull every row into one task, and
@@ -66,8 +66,9 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], key: str, start: int)
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     ).fillna(0, ["_before"])
+    start_col = F.lit(start) if isinstance(start, int) else start
     keyed = placed.join(F.broadcast(offsets), "_part").withColumn(
-        key, (F.lit(start) + F.col("_before") + F.col("_pos") + 1).cast("long")
+        key, (start_col + F.col("_before") + F.col("_pos") + 1).cast("long")
     )
     return keyed.drop("_part", "_pos", "_before")
 

@@ -78,13 +78,47 @@ def _sort_struct(cols: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-@dataclass
 class LoadOutcome:
-    """What an ordered load keeps, and where it stopped."""
+    """What an ordered load keeps, and where it stopped.
 
-    accepted: DataFrame
-    stop_label: str | None
-    stop_key: object = None
+    ``accepted`` is lazy: the stop point enters its plan as a scalar subquery,
+    so keeping the rows costs no separate job. The stop label is computed only
+    when asked for.
+    """
+
+    def __init__(self, accepted: DataFrame, stop: DataFrame, new: DataFrame, rule: "LoadRule"):
+        self.accepted = accepted
+        self._stop = stop
+        self._new = new
+        self._rule = rule
+        self._label: tuple[str | None] | None = None
+
+    @property
+    def stop_label(self) -> str | None:
+        if self._label is None:
+            self._label = (self._compute_label(),)
+        return self._label[0]
+
+    def _compute_label(self) -> str | None:
+        rule, new = self._rule, self._new
+        key, values = rule.key, list(rule.values)
+        stop = self._stop.first()["m"]
+        if stop is None:
+            return None
+        stop_key, pos = stop["_k"], stop["_pos"]
+        if pos == 1:
+            row = {c: stop[c] for c in values}
+        else:
+            # the stop key's two smallest distinct rows: a top-2 over that key's rows only
+            two = (new.filter(F.col(key) == F.lit(stop_key)).groupBy(*values)
+                   .agg(F.count(F.lit(1)).alias("copies")).withColumn("_s", _sort_struct(values))
+                   .orderBy("_s").limit(2).collect())
+            chosen = two[0] if two[0]["copies"] > 1 else two[1]
+            row = {c: chosen[c] for c in values}
+        ordered = [key] + values
+        one = new.sparkSession.createDataFrame(
+            [tuple([stop_key] + [row[c] for c in values])], new.select(*ordered).schema)
+        return one.select(rule.label({c: F.col(c) for c in ordered}).alias("label")).first()["label"]
 
 
 def split_at_first_error(new: DataFrame, rule: LoadRule) -> LoadOutcome:
@@ -94,47 +128,27 @@ def split_at_first_error(new: DataFrame, rule: LoadRule) -> LoadOutcome:
     is bad when ``rule.bad`` holds or its key equals an earlier row's, so at
     most the first row of each key can be stored, and each key's first bad row
     is its first or its second row. Everything is found with aggregates over
-    the key (combined map-side, so a hot key never meets one task whole) and at
-    most two one-row results come back to the driver.
+    the key (combined map-side, so a hot key never meets one task whole); the
+    global stop point is a one-row aggregate used as a scalar subquery.
     """
     key, values = rule.key, list(rule.values)
     ordered = [key] + values
     s = _sort_struct(values)
-    bad_first = rule.bad()
     per_key = new.groupBy(key).agg(
-        F.min(F.struct(s.alias("s"), *[F.col(c) for c in values], bad_first.alias("bad"))).alias("first"),
+        F.min(F.struct(s.alias("s"), *[F.col(c) for c in values], rule.bad().alias("bad"))).alias("first"),
         F.count(F.lit(1)).alias("n"),
     ).select(
-        key, "n", F.col("first.s").alias("s"), F.col("first.bad").alias("bad"),
-        *[F.col(f"first.{c}").alias(c) for c in values],
+        key, "n", F.col("first.bad").alias("bad"), *[F.col(f"first.{c}").alias(c) for c in values],
     ).withColumn("pos", F.when(F.col("bad"), 1).when(F.col("n") > 1, 2))
-
     stop = per_key.filter(F.col("pos").isNotNull()).agg(
         F.min(F.struct(F.col(key).isNull().alias("_knull"), F.col(key).alias("_k"), F.col("pos").alias("_pos"),
-                       F.col("s").alias("_s"), *[F.col(c) for c in values])).alias("m")
-    ).first()["m"]
-
-    if stop is None:
-        accepted = per_key.select(*ordered)
-        return LoadOutcome(accepted, None)
-
-    stop_key, pos = stop["_k"], stop["_pos"]
-    key_col = F.col(key)
-    before = key_col.isNotNull() if stop_key is None else (key_col < F.lit(stop_key))
-    if pos == 1:
-        label_row = {c: stop[c] for c in values}
-        accepted = per_key.filter(before)
-    else:
-        accepted = per_key.filter(before | (key_col == F.lit(stop_key)))
-        # the stop key's two smallest distinct rows: a top-2 over that key's rows only
-        two = (new.filter(key_col == F.lit(stop_key)).groupBy(*values).agg(F.count(F.lit(1)).alias("copies"))
-               .withColumn("_s", s).orderBy("_s").limit(2).collect())
-        chosen = two[0] if two[0]["copies"] > 1 else two[1]
-        label_row = {c: chosen[c] for c in values}
-    label_df = new.sparkSession.createDataFrame(
-        [tuple([stop_key] + [label_row[c] for c in values])], new.select(*ordered).schema)
-    label = label_df.select(rule.label({c: F.col(c) for c in ordered}).alias("label")).first()["label"]
-    return LoadOutcome(accepted.select(*ordered), label, stop_key)
+                       *[F.col(c) for c in values])).alias("m"))
+    m = stop.scalar()
+    here = F.struct(F.col(key).isNull().alias("_knull"), F.col(key).alias("_k"))
+    there = F.struct(m.getField("_knull").alias("_knull"), m.getField("_k").alias("_k"))
+    keep = m.isNull() | (here < there) | ((F.col(key) == m.getField("_k")) & (m.getField("_pos") == 2))
+    accepted = per_key.filter(keep).select(*ordered)
+    return LoadOutcome(accepted, stop, new, rule)
 
 
 def quarantine_split(new: DataFrame, rule: LoadRule, null_check: Callable[[], Column],

@@ -54,3 +54,216 @@ def yearly_category_report(spark: SparkSession, source_dir: str, warehouse: str
 def _dim(name: str):
     from starloom.plans import model
     return {s.name: s for s in model.ALL_TARGETS}[name]
+
+
+# ---------------------------------------------------------------- reports from the current feed
+
+def _dated(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("rental_date").isNotNull()).withColumn("year", F.year("rental_date")).withColumn(
+        "month", F.month("rental_date"))
+
+
+def _paid_per_rental(run: Run) -> DataFrame:
+    return payment_totals(distinct_payments(run.src.payment))
+
+
+def store_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated current rentals and the money paid for them, per store of the item and month."""
+    run = Run.start(spark, source_dir, "store_monthly_revenue")
+    r = _dated(run.current_rentals()).select("rental_id", "inventory_id", "year", "month")
+    r = r.join(run.src.read("inventory", ["inventory_id", "store_id"]), "inventory_id", "left")
+    r = r.join(_paid_per_rental(run).select("rental_id", "total"), "rental_id", "left")
+    return r.groupBy("store_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.coalesce(F.sum("total"), _zero_money()).cast(MONEY).alias("revenue"))
+
+
+def staff_monthly_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated current rentals and distinct customers per employee and month."""
+    run = Run.start(spark, source_dir, "staff_monthly_rentals")
+    return _dated(run.current_rentals()).groupBy("staff_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("rentals"), F.countDistinct("customer_id").alias("customers"))
+
+
+def _rental_films(run: Run, require_film: bool = True) -> DataFrame:
+    """Current rentals with the film of their item (only films present in film when required)."""
+    r = run.current_rentals().join(run.src.read("inventory", ["inventory_id", "film_id"]), "inventory_id", "left")
+    if require_film:
+        r = r.join(run.src.read("film", ["film_id"]), "film_id", "left_semi")
+    return r
+
+
+def top_films_per_month(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` most rented films of each month (ties to the smaller film_id), with their titles.
+
+    The rank filter becomes a per-partition top-k before the shuffle
+    (window group limit), so no month's films meet one task whole.
+    """
+    run = Run.start(spark, source_dir, "top_films_per_month")
+    counts = _dated(_rental_films(run)).groupBy("year", "month", "film_id").agg(
+        F.count(F.lit(1)).alias("rentals"))
+    w = Window.partitionBy("year", "month").orderBy(F.col("rentals").desc(), F.col("film_id").asc())
+    ranked = counts.withColumn("rank_no", F.row_number().over(w)).filter(F.col("rank_no") <= top)
+    titles = run.src.read("film", ["film_id", "title"])
+    return ranked.join(titles, "film_id", "left").select("year", "month", "rank_no", "film_id", "title", "rentals")
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: current rentals, first and last rental time, and the total paid for them."""
+    run = Run.start(spark, source_dir, "customer_lifetime_value")
+    r = run.current_rentals().filter(F.col("customer_id").isNotNull()).select(
+        "rental_id", "customer_id", "rental_date")
+    r = r.join(_paid_per_rental(run).select("rental_id", "total"), "rental_id", "left")
+    return r.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.min("rental_date").alias("first_rental"),
+        F.max("rental_date").alias("last_rental"),
+        F.coalesce(F.sum("total"), _zero_money()).cast(MONEY).alias("paid"))
+
+
+def monthly_active_renters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct renting customers and current rentals per month."""
+    run = Run.start(spark, source_dir, "monthly_active_renters")
+    return _dated(run.current_rentals()).groupBy("year", "month").agg(
+        F.countDistinct("customer_id").alias("active_renters"), F.count(F.lit(1)).alias("rentals"))
+
+
+def _late_by(r: DataFrame) -> F.Column:
+    """Microseconds a return lies beyond rental_date plus the allowed days (positive when late)."""
+    due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
+    return F.timestamp_diff("MICROSECOND", due, F.col("return_date"))
+
+
+def late_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rentals returned after the film's allowed duration, with days late rounded up."""
+    run = Run.start(spark, source_dir, "late_returns")
+    r = run.current_rentals().filter(F.col("rental_date").isNotNull() & F.col("return_date").isNotNull())
+    r = r.join(run.src.read("inventory", ["inventory_id", "film_id"]), "inventory_id")
+    r = r.join(run.src.read("film", ["film_id", "rental_duration"]), "film_id")
+    late = r.withColumn("_late", _late_by(r)).filter(F.col("_late") > 0)
+    return late.select("rental_id", "customer_id", "film_id",
+                       F.ceil(F.col("_late") / F.lit(86_400_000_000)).cast("int").alias("days_late"))
+
+
+def inventory_monthly_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each store's copies rented at least once in a month."""
+    run = Run.start(spark, source_dir, "inventory_monthly_utilization")
+    inv = run.src.read("inventory", ["inventory_id", "store_id"]).filter(F.col("store_id").isNotNull())
+    owned = inv.groupBy("store_id").agg(F.count(F.lit(1)).alias("items_owned"))
+    rented = _dated(run.current_rentals()).join(inv, "inventory_id").groupBy("store_id", "year", "month").agg(
+        F.countDistinct("inventory_id").alias("items_rented"))
+    return rented.join(owned, "store_id").select(
+        "store_id", "year", "month", "items_rented", "items_owned",
+        (F.col("items_rented") / F.col("items_owned")).cast("double").alias("utilization"))
+
+
+def _known_categories(run: Run) -> DataFrame:
+    """Film to category pairs (repeats once) naming a category present in category."""
+    return distinct_bridge(run.src.film_category).join(
+        run.src.read("category", ["category_id"]), "category_id", "left_semi")
+
+
+def film_rank_in_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films ranked by all-time current rentals within each known category (ties share a rank)."""
+    run = Run.start(spark, source_dir, "film_rank_in_category")
+    per_film = _rental_films(run, require_film=False).filter(F.col("film_id").isNotNull()).groupBy(
+        "film_id").agg(F.count(F.lit(1)).alias("rentals"))
+    rows = per_film.join(_known_categories(run), "film_id")
+    w = Window.partitionBy("category_id").orderBy(F.col("rentals").desc())
+    return rows.select("category_id", "film_id", "rentals", F.rank().over(w).cast("int").alias("rank_no"))
+
+
+def rental_duration_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average hours films of each known category stay out, over returns not before the rental."""
+    run = Run.start(spark, source_dir, "rental_duration_by_category")
+    r = run.current_rentals().filter(
+        F.col("rental_date").isNotNull() & F.col("return_date").isNotNull()
+        & (F.col("return_date") >= F.col("rental_date")))
+    r = r.join(run.src.read("inventory", ["inventory_id", "film_id"]), "inventory_id")
+    r = r.join(_known_categories(run), "film_id")
+    hours = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date")) / F.lit(3_600_000_000)
+    return r.groupBy("category_id").agg(F.count(F.lit(1)).alias("returns"),
+                                        F.avg(hours).cast("double").alias("avg_hours"))
+
+
+def monthly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first rental, and how many of them rent in each later month."""
+    run = Run.start(spark, source_dir, "monthly_retention_cohorts")
+    r = run.current_rentals().filter(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull())
+    active = r.select("customer_id", F.trunc("rental_date", "month").alias("m")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
+    sized = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    joined = active.join(first, "customer_id").withColumn(
+        "month_offset", F.months_between("m", "cohort").cast("int"))
+    counts = joined.groupBy("cohort", "month_offset").agg(F.count(F.lit(1)).alias("customers"))
+    return counts.join(F.broadcast(sized), "cohort").select(
+        F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"), "month_offset",
+        "customers", "cohort_size")
+
+
+def refunds_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and total (as a positive sum) of refunds per month of payment date."""
+    run = Run.start(spark, source_dir, "refunds_by_month")
+    p = distinct_payments(run.src.payment).filter(F.col("amount") < 0)
+    return p.groupBy(F.year("payment_date").alias("year"), F.month("payment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("refunds"), F.sum(F.abs("amount")).cast(MONEY).alias("refunded"))
+
+
+def payments_by_staff_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments taken and money received per employee and month of payment date."""
+    run = Run.start(spark, source_dir, "payments_by_staff_month")
+    p = distinct_payments(run.src.payment)
+    return p.groupBy("staff_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), _zero_money()).cast(MONEY).alias("amount"))
+
+
+def unreturned_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current rentals not returned yet, with whole days out as of the latest rental date."""
+    run = Run.start(spark, source_dir, "unreturned_rentals")
+    as_of = run.src.read("rental", ["rental_date"]).agg(F.max("rental_date")).scalar()
+    r = run.current_rentals().filter(F.col("return_date").isNull() & F.col("rental_date").isNotNull())
+    days = F.floor(F.timestamp_diff("MICROSECOND", F.col("rental_date"), as_of) / F.lit(86_400_000_000))
+    return r.select("rental_id", "customer_id", "inventory_id", "rental_date", days.cast("int").alias("days_out"))
+
+
+def renter_address_keys(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each customer with the surrogate key of its address text in the address dimension."""
+    from starloom.functions.columns import cut
+    from starloom.plans.warehouse import load_address
+
+    run = Run.start(spark, source_dir, "renter_address_keys", warehouse)
+    address = run.src.read("address", ["address_id", "address"])
+    dim = load_address(run.wh, address.select("address")).table
+    renters = run.src.read("renter", ["customer_id", "address_id"]).dropDuplicates(["customer_id"])
+    texts = renters.join(address.select("address_id", cut("address", 50).alias("text")), "address_id", "left")
+    keys = dim.select(F.col("address").alias("text"), F.col("address_id").alias("address_key"))
+    return texts.join(keys, "text", "left").select("customer_id", F.col("address_key").cast("int"))
+
+
+def customer_rental_history(spark: SparkSession, source_dir: str, customer: int = 1) -> DataFrame:
+    """One customer's current rentals with the film of the item and what was paid.
+
+    Only the versions of rentals the customer ever appears on are reduced,
+    so on a customer-clustered layout the read touches one bucket's worth.
+    """
+    run = Run.start(spark, source_dir, "customer_rental_history")
+    from starloom.operators.versions import current_rentals
+    rental = run.src.rental
+    ids = rental.filter(F.col("customer_id") == F.lit(customer)).select("rental_id").distinct()
+    cur = current_rentals(rental.join(ids, "rental_id", "left_semi")).filter(F.col("customer_id") == F.lit(customer))
+    cur = cur.join(run.src.read("inventory", ["inventory_id", "film_id"]), "inventory_id", "left")
+    cur = cur.join(_paid_per_rental(run), "rental_id", "left")
+    return cur.select("rental_id", "rental_date", "return_date", "inventory_id", "film_id",
+                      F.coalesce("total", _zero_money()).cast(MONEY).alias("paid"),
+                      F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"))
+
+
+WINDOW_FROM = "2007-12-01 00:00:00"
+WINDOW_UNTIL = "2008-01-01 00:00:00"
+
+
+def rentals_in_date_window(spark: SparkSession, source_dir: str, start: str = WINDOW_FROM,
+                           until: str = WINDOW_UNTIL) -> DataFrame:
+    """Rental rows (as stored) dated in the half-open window [start, until); the filter reaches the scan."""
+    run = Run.start(spark, source_dir, "rentals_in_date_window")
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
+    return run.src.rental.filter((F.col("rental_date") >= lo) & (F.col("rental_date") < hi))

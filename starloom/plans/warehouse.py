@@ -9,15 +9,13 @@ stopped at (or None).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import conform, cut, fold_text, row_label
 from starloom.operators.aggregates import aggregate_fact, payment_totals
 from starloom.operators.joins import join_bridge, lookup
-from starloom.operators.keys import max_key, new_rows, number_rows
+from starloom.operators.keys import new_rows, number_rows
 from starloom.operators.periods import calendar_periods, date_bounds, fill_empty_periods, new_periods
 from starloom.operators.quality import quarantine_split, split_at_first_error
 from starloom.operators.versions import current_rentals, distinct_bridge, distinct_payments
@@ -29,16 +27,29 @@ from starloom.plans.model import (
     QUARANTINE,
     KeyedDimension,
 )
+from starloom.session import new_work_dir
 from starloom.sources.tables import Warehouse
 
 
-@dataclass
 class LoadResult:
-    """A finished load: the stored table, the stop label (None when complete) and rows added."""
+    """A finished load: the stored table, the stop label (None when complete) and rows added.
+
+    The label and the count are computed only when read.
+    """
+
+    def __init__(self, table: DataFrame, stop_label=None, before: DataFrame | None = None):
+        self.table = table
+        self._label = stop_label
+        self._before = before
+
+    @property
+    def stop_label(self) -> str | None:
+        return self._label() if callable(self._label) else self._label
 
-    table: DataFrame
-    stop_label: str | None
-    added: int
+    @property
+    def added(self) -> int:
+        before = self._before.count() if self._before is not None else 0
+        return self.table.count() - before
 
 
 def load_dimension(wh: Warehouse, source: DataFrame, dim: KeyedDimension) -> LoadResult:
@@ -55,10 +66,8 @@ def load_dimension(wh: Warehouse, source: DataFrame, dim: KeyedDimension) -> Loa
     src = source.select(*spec.columns)
     fresh = new_rows(src, stored, [rule.key])
     outcome = split_at_first_error(fresh, rule)
-    before = stored.count()
     wh.append(conform(outcome.accepted, spec), spec)
-    table = wh.read(spec)
-    return LoadResult(table, outcome.stop_label, table.count() - before)
+    return LoadResult(wh.read(spec), lambda: outcome.stop_label, stored)
 
 
 def load_dimension_quarantined(wh: Warehouse, source: DataFrame, dim: KeyedDimension
@@ -98,18 +107,20 @@ def load_address(wh: Warehouse, address: DataFrame, folded: bool = False) -> Loa
     """
     stored = wh.read(DIM_ADDRESS)
     candidates = address_candidates(address, folded)
-    has_null = address.filter(F.col("address").isNull()).limit(1).count() > 0
     if folded:
         known = stored.select(fold_text("address").alias("_fold"))
         fresh = candidates.join(known, "_fold", "left_anti").select("address")
     else:
         fresh = new_rows(candidates.filter(F.col("address").isNotNull()), stored, ["address"])
-    start = max_key(stored, "address_id")
+    start = stored.agg(F.coalesce(F.max("address_id"), F.lit(0)).cast("long")).scalar()
     keyed = number_rows(fresh, [F.col("address").asc()], "address_id", start)
     wh.append(keyed.select(F.col("address_id").cast("int"), "address"), DIM_ADDRESS)
-    table = wh.read(DIM_ADDRESS)
-    label = "ADDRESS NULL" if has_null else None
-    return LoadResult(table, label, table.count() - stored.count())
+
+    def label() -> str | None:
+        has_null = address.filter(F.col("address").isNull()).limit(1).count() > 0
+        return "ADDRESS NULL" if has_null else None
+
+    return LoadResult(wh.read(DIM_ADDRESS), label, stored)
 
 
 def load_time(wh: Warehouse, rental: DataFrame) -> LoadResult:
@@ -120,11 +131,9 @@ def load_time(wh: Warehouse, rental: DataFrame) -> LoadResult:
     """
     stored = wh.read(DIM_TIME)
     periods = calendar_periods(date_bounds(rental, "rental_date"))
-    start = max_key(stored, "time_id")
-    fresh = new_periods(periods, stored, start)
-    wh.append(fresh, DIM_TIME)
-    table = wh.read(DIM_TIME)
-    return LoadResult(table, None, table.count() - stored.count())
+    start = stored.agg(F.coalesce(F.max("time_id"), F.lit(0)).cast("long")).scalar()
+    wh.append(new_periods(periods, stored, start), DIM_TIME)
+    return LoadResult(wh.read(DIM_TIME), None, stored)
 
 
 def rental_lines(rentals: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame,
@@ -147,14 +156,16 @@ def rental_lines(rentals: DataFrame, payment: DataFrame, inventory: DataFrame, f
 
 def build_fact(rentals: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame,
                film_category: DataFrame, dim_category: DataFrame, dim_time: DataFrame,
-               period_columns: bool = False) -> DataFrame:
+               period_columns: bool = False, fill: bool = True) -> DataFrame:
     """Fact rows at both grains with a zero row for every calendar period without rentals.
 
     The lookups run once per rental (not once per grain). The two grains come
     from one aggregate with grouping sets, after which each (year, month) or
     (year) group meets the broadcast calendar; a month missing from the
     calendar still counts in its year. With ``period_columns`` the rows carry
-    year and month instead of ``time_id``.
+    year and month instead of ``time_id``. ``fill=False`` leaves out the zero
+    rows of empty periods (the fact load adds them from the stored rows, so the
+    joins and the aggregate run once).
     """
     lines = rental_lines(rentals, payment, inventory, film, film_category, dim_category)
     dated = lines.filter(F.col("rental_date").isNotNull()).withColumn(
@@ -171,7 +182,7 @@ def build_fact(rentals: DataFrame, payment: DataFrame, inventory: DataFrame, fil
         F.col("time_id").cast("int").alias("time_id"), "year", "month", *keys,
         F.col("quantity").cast("int").alias("quantity"), F.col("amount").cast("decimal(10,2)").alias("amount"),
     )
-    filled = fill_empty_periods(
+    filled = fact if not fill else fill_empty_periods(
         fact, dim_time.select(F.col("time_id").cast("int").alias("time_id"), "year", "month"),
         {"quantity": 0, "amount": 0},
     )
@@ -189,15 +200,24 @@ def load_fact(wh: Warehouse, rental: DataFrame, payment: DataFrame, inventory: D
     call adds a full copy. Replacing is idempotent, so a restarted load leaves
     the same table.
     """
-    fact = build_fact(current_rentals(rental), payment, inventory, film, film_category, dim_category, dim_time)
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+    fact = build_fact(current_rentals(rental), payment, inventory, film, film_category, dim_category, dim_time,
+                      fill=False)
     if mode == "replace":
         wh.replace(fact, FACT_RENTAL, sort_by=["time_id"])
-    elif mode == "append":
-        wh.append(fact.sortWithinPartitions("time_id"), FACT_RENTAL)
+        written = wh.read(FACT_RENTAL)
     else:
-        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    table = wh.read(FACT_RENTAL)
-    return LoadResult(table, None, -1)
+        batch = new_work_dir(wh.spark, "fact_batch")
+        fact.sortWithinPartitions("time_id").write.parquet(batch)
+        written = wh.spark.read.schema(FACT_RENTAL.schema).parquet(batch)
+        wh.append(written, FACT_RENTAL)
+    # zero rows for periods without rentals, found from the time_id column of the written rows only
+    used = written.select("time_id").distinct()
+    zero = (dim_time.select(F.col("time_id").cast("int").alias("time_id")).join(used, "time_id", "left_anti")
+            .withColumn("quantity", F.lit(0)).withColumn("amount", F.lit(0).cast("decimal(10,2)")))
+    wh.append(zero, FACT_RENTAL)
+    return LoadResult(wh.read(FACT_RENTAL))
 
 
 def fact_label(fact: DataFrame) -> DataFrame:

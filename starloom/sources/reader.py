@@ -60,6 +60,16 @@ def source_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
+_FOOTERS: dict[str, T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in a Parquet source's footer, read once per path and session run."""
+    if path not in _FOOTERS:
+        _FOOTERS[path] = spark.read.parquet(path).schema
+    return _FOOTERS[path]
+
+
 def read_source(spark: SparkSession, location: str, table: str, columns: list[str] | None = None,
                 schema: T.StructType | None = None) -> DataFrame:
     """Read ``table`` under ``location`` with its declared schema, keeping ``columns``.
@@ -69,7 +79,7 @@ def read_source(spark: SparkSession, location: str, table: str, columns: list[st
     """
     declared = schema or SOURCE_SCHEMAS[table]
     path = source_path(location, table)
-    stored = spark.read.parquet(path).schema  # footer only; no data is read here
+    stored = stored_schema(spark, path)  # footer only; no data is read here
     check_schema(table, stored, declared)
     stored_types = {f.name.lower(): f.dataType for f in stored.fields}
     wanted = [f for f in declared.fields if columns is None or f.name in columns]

@@ -23,22 +23,28 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: set[str] = set()
 
     def path(self, spec: TableSpec | str) -> str:
         name = spec if isinstance(spec, str) else spec.name
         return f"{self.root}/{name}"
 
     def exists(self, spec: TableSpec | str) -> bool:
+        path = self.path(spec)
+        if path in self._known:
+            return True
         try:
-            self.spark.read.parquet(self.path(spec)).schema
+            self.spark.read.parquet(path).schema
         except AnalysisException:
             return False
+        self._known.add(path)
         return True
 
     def reset(self, spec: TableSpec) -> None:
         """Replace the target with an empty table of its declared schema."""
         empty = self.spark.createDataFrame([], spec.schema)
         empty.write.mode("overwrite").parquet(self.path(spec))
+        self._known.add(self.path(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows, read with the declared schema; an absent target reads as empty."""
@@ -49,6 +55,7 @@ class Warehouse:
     def append(self, df: DataFrame, spec: TableSpec) -> None:
         """Append by column name; a nullable column the rows lack is stored as NULL."""
         self._shape(df, spec).write.mode("append").parquet(self.path(spec))
+        self._known.add(self.path(spec))
 
     def replace(self, df: DataFrame, spec: TableSpec, sort_by: list[str] | None = None) -> None:
         """Overwrite the target with ``df`` (which must not read the target itself)."""
@@ -56,6 +63,7 @@ class Warehouse:
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         out.write.mode("overwrite").parquet(self.path(spec))
+        self._known.add(self.path(spec))
 
     def refresh(self, spec: TableSpec, loader: Callable[[], object]) -> DataFrame:
         """Rebuild a target from nothing, run ``loader`` and return the stored rows."""
