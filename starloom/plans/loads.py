@@ -12,6 +12,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import cut
+from starloom.operators.keys import number_rows
 from starloom.plans.context import Run
 from starloom.plans.model import (
     ACTOR_LOAD,
@@ -19,6 +21,7 @@ from starloom.plans.model import (
     CATEGORY_LOAD,
     CUSTOMER_LOAD,
     DIM_ADDRESS,
+    DIM_TIME,
     FILM_LOAD,
     KEYED_LOADS,
     STAFF_LOAD,
@@ -237,39 +240,103 @@ def load_dimensions_with_quarantine(spark: SparkSession, source_dir: str, wareho
 
 def replay_address_loads_by_day(spark: SparkSession, source_dir: str, warehouse: str | None = None
                                 ) -> DataFrame:
-    """The address load called once per calendar day of last_update, oldest day first.
+    """The address load replayed once per calendar day of last_update, oldest day first.
 
-    Keys follow batch order first and text order second. One load call per day
-    is the point of this job, so it issues one small Spark job per day present
-    in the data; the days themselves come from one aggregate.
+    Replaying call by call would run one small job per day (thousands of days
+    at scale) with identical results to this one pass: a text is added by the
+    first day it appears on, and a call numbers its new texts after the stored
+    maximum in text order, so a text's key is its rank by (first day, text).
+    ``replay_address_batches`` runs the calls one by one for checking.
     """
     run = Run.start(spark, source_dir, "replay_address", warehouse)
-    address = run.src.read("address", ["address", "last_update"]).withColumn("_day", F.to_date("last_update"))
-    days = [r["_day"] for r in address.select("_day").distinct().orderBy("_day").collect()]
-    result = None
-    for day in days:
-        cond = F.col("_day").isNull() if day is None else (F.col("_day") == F.lit(day))
-        result = load_address(run.wh, address.filter(cond).select("address"))
-    return result.table if result is not None else run.wh.read(DIM_ADDRESS)
+    address = run.src.read("address", ["address", "last_update"])
+    texts = address.select(cut("address", DIM_ADDRESS.widths["address"]).alias("address"),
+                           F.to_date("last_update").alias("_day")).filter(F.col("address").isNotNull())
+    first = texts.groupBy("address").agg(F.min("_day").alias("_first"))
+    keyed = number_rows(first, [F.col("_first").asc_nulls_last(), F.col("address").asc()], "address_id", 0)
+    run.wh.reset(DIM_ADDRESS)
+    run.wh.append(keyed.select(F.col("address_id").cast("int"), "address"), DIM_ADDRESS)
+    return run.wh.read(DIM_ADDRESS)
+
+
+def replay_address_batches(wh, address: DataFrame, batch: str) -> DataFrame:
+    """Call the address load once per value of ``batch``, in ascending order (one job chain per batch)."""
+    values = [r[0] for r in address.select(batch).distinct().orderBy(F.col(batch).asc_nulls_last()).collect()]
+    for v in values:
+        cond = F.col(batch).isNull() if v is None else (F.col(batch) == F.lit(v))
+        load_address(wh, address.filter(cond).select("address"))
+    return wh.read(DIM_ADDRESS)
 
 
 def replay_calendar_loads_by_month(spark: SparkSession, source_dir: str, warehouse: str | None = None
                                    ) -> DataFrame:
-    """Grow the calendar by one load per month of the rental range, each on the rentals dated before the next month.
-
-    Keys follow insertion order rather than chronology; the periods equal a single load's.
+    """The calendar grown by one load per month of the rental range, each on the rentals dated before the next month.
+
+    Every call starts its steps at the same earliest rental and ends at its own
+    latest rental plus one month, so the calls' period sets are nested and each
+    period is added by the first call whose end reaches it. That call is found
+    for every step at once from the running maximum of monthly latest dates;
+    keys then follow (call, years before months, year, month). One scan of the
+    rentals replaces one calendar load per month; ``replay_calendar_batches``
+    runs the calls one by one for checking.
     """
     run = Run.start(spark, source_dir, "replay_calendar", warehouse)
-    rental = run.src.read("rental", ["rental_date"])
+    rental = run.src.read("rental", ["rental_date"]).filter(F.col("rental_date").isNotNull())
+    calls = grown_calendar(rental)
+    run.wh.reset(DIM_TIME)
+    run.wh.append(calls, DIM_TIME)
+    return run.wh.read(DIM_TIME)
+
+
+def grown_calendar(rental: DataFrame) -> DataFrame:
+    """The calendar monthly incremental loads leave, with their insertion-order keys.
+
+    All intermediate tables have one row per month of the rental range.
+    """
+    from pyspark.sql import Window
+
+    from starloom.functions.columns import shift_months
+    from starloom.operators.keys import number_small
+    from starloom.operators.periods import month_steps
+
+    monthly = rental.groupBy(F.trunc("rental_date", "month").alias("m")).agg(F.max("rental_date").alias("mx"))
+    bounds = monthly.agg(F.min("m").alias("m0"), F.max("m").alias("m1"))
+    span = bounds.select(F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))).alias("m"))
+    # one row per month of the range: bounded by the calendar span, never by data volume
+    whole = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    calls = span.join(monthly, "m", "left").select(
+        F.row_number().over(Window.orderBy("m")).alias("call"),
+        shift_months(F.max("mx").over(whole), 1).alias("end"))
+    steps = month_steps(rental.agg(F.min("rental_date").alias("lo"), F.max("rental_date").alias("hi")))
+    ends = calls.select(F.col("end").alias("ts"), F.lit(1).alias("is_end"), F.lit(None).cast("int").alias("k"))
+    marks = steps.select(F.col("step").alias("ts"), F.lit(0).alias("is_end"), F.col("k"))
+    both = ends.unionByName(marks)
+    n_calls = calls.agg(F.count(F.lit(1))).scalar()
+    # ends strictly before a step (a year row needs step <= end) and ends at or before it (months need step < end)
+    before = Window.orderBy("ts", F.col("is_end").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    at_or_before = Window.orderBy("ts", F.col("is_end").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.select("ts", "is_end", "k", F.sum("is_end").over(before).alias("_lt"),
+                         F.sum("is_end").over(at_or_before).alias("_le")).filter(F.col("is_end") == 0)
+    years = placed.filter(F.col("_lt") < n_calls).groupBy(F.year("ts").alias("year")).agg(
+        F.min("_lt").alias("call")).withColumn("month", F.lit(None).cast("int"))
+    months = placed.filter(F.col("_le") < n_calls).groupBy(
+        F.year("ts").alias("year"), F.month("ts").alias("month")).agg(F.min("_le").alias("call"))
+    periods = years.unionByName(months)
+    keyed = number_small(periods, [F.col("call"), F.col("month").isNotNull(), F.col("year"), F.col("month")],
+                         "time_id", 0)
+    return keyed.select("time_id", "year", "month")
+
+
+def replay_calendar_batches(wh, rental: DataFrame) -> DataFrame:
+    """Call the calendar load once per month of the rental range (one job chain per month)."""
     bounds = rental.agg(F.trunc(F.min("rental_date"), "month").alias("lo"),
                         F.trunc(F.max("rental_date"), "month").alias("hi")).first()
     if bounds["lo"] is None:
-        return load_time(run.wh, rental).table
-    month = bounds["lo"]
-    result = None
+        return load_time(wh, rental).table
+    month, result = bounds["lo"], None
     while month <= bounds["hi"]:
         nxt = (month.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
         limit = F.lit(f"{nxt:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
-        result = load_time(run.wh, rental.filter(F.col("rental_date") < limit))
+        result = load_time(wh, rental.filter(F.col("rental_date") < limit))
         month = nxt
     return result.table
