@@ -25,14 +25,15 @@ def _zero_money() -> F.Column:
 def category_report(fact: DataFrame, dim_time: DataFrame, dim_category: DataFrame, grain: str) -> DataFrame:
     """Quantity and amount per period and category name, on the fact rows of one grain.
 
-    Only the calendar and the category names are joined, both small and
-    bounded; the fact is aggregated where it lies. A NULL category stays NULL.
+    The calendar (at most 13 rows a year) is broadcast; the category names
+    are left to Spark's size check, which broadcasts them while they stay
+    under ``autoBroadcastJoinThreshold``. A NULL category stays NULL.
     """
     cal = dim_time.filter(F.col("month").isNotNull() if grain == "month" else F.col("month").isNull())
     periods = ["year", "month"] if grain == "month" else ["year"]
     names = dim_category.select("category_id", F.col("name").alias("category_name"))
     rows = fact.join(F.broadcast(cal.select(F.col("time_id").cast("int").alias("time_id"), *periods)), "time_id")
-    rows = rows.join(F.broadcast(names), "category_id", "left")
+    rows = rows.join(names, "category_id", "left")
     return rows.groupBy(*periods, "category_name").agg(
         F.sum("quantity").cast("bigint").alias("quantity"), F.sum("amount").cast(MONEY).alias("amount"))
 
