@@ -70,7 +70,7 @@ class LoadRule:
     label: Callable[[dict], Column]
 
 
-def _sort_struct(cols: Sequence[str]) -> Column:
+def sort_struct(cols: Sequence[str]) -> Column:
     """A struct whose ordering is the columns' ascending order with NULLs last."""
     fields = []
     for c in cols:
@@ -111,7 +111,7 @@ class LoadOutcome:
         else:
             # the stop key's two smallest distinct rows: a top-2 over that key's rows only
             two = (new.filter(F.col(key) == F.lit(stop_key)).groupBy(*values)
-                   .agg(F.count(F.lit(1)).alias("copies")).withColumn("_s", _sort_struct(values))
+                   .agg(F.count(F.lit(1)).alias("copies")).withColumn("_s", sort_struct(values))
                    .orderBy("_s").limit(2).collect())
             chosen = two[0] if two[0]["copies"] > 1 else two[1]
             row = {c: chosen[c] for c in values}
@@ -133,7 +133,7 @@ def split_at_first_error(new: DataFrame, rule: LoadRule) -> LoadOutcome:
     """
     key, values = rule.key, list(rule.values)
     ordered = [key] + values
-    s = _sort_struct(values)
+    s = sort_struct(values)
     per_key = new.groupBy(key).agg(
         F.min(F.struct(s.alias("s"), *[F.col(c) for c in values], rule.bad().alias("bad"))).alias("first"),
         F.count(F.lit(1)).alias("n"),
@@ -172,7 +172,7 @@ def quarantine_split(new: DataFrame, rule: LoadRule, null_check: Callable[[], Co
         F.col(key).alias("key_value"), "reason", label.alias("label"))
     good = tagged.filter(F.col("reason").isNull()).drop("reason")
     # distinct good rows with their multiplicity: a combinable aggregate, safe under skew
-    s = _sort_struct(values)
+    s = sort_struct(values)
     counted = good.groupBy(*ordered).agg(F.count(F.lit(1)).alias("copies")).withColumn("_s", s)
     first = counted.groupBy(key).agg(F.min("_s").alias("_first"))
     marked = counted.join(first, key).withColumn("_is_first", F.col("_s") == F.col("_first"))

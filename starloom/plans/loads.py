@@ -196,7 +196,7 @@ def resume_load_after_stop(spark: SparkSession, source_dir: str, warehouse: str
     every id now stored. So the final table holds, per actor_id, its first row
     in load order without a NULL value, and the calls stop, in load order, at
     each row before that one and at the row right after it. Both follow from
-    aggregates and one window per actor_id, so the whole sequence of calls is
+    aggregates per actor_id joined back to the rows, so the whole sequence of calls is
     computed in one pass; the labels in call order are on ``stop_labels``.
     Rerunning from scratch gives the same table.
     """
@@ -208,22 +208,33 @@ def resume_load_after_stop(spark: SparkSession, source_dir: str, warehouse: str
 
 
 def stop_sequence(source: DataFrame, dim: KeyedDimension) -> DataFrame:
-    """The labels the restarted load reports, one row per call that stops, in call order."""
-    from pyspark.sql import Window
+    """The labels the restarted load reports, one row per call that stops, in call order.
 
+    Per key, in load order, the calls stop at every row before the key's first
+    good row and at the one row right after it (a copy of the good row, or the
+    next larger row), after which the key is stored and skipped. Both come from
+    combinable aggregates per key joined back to the rows, so a key holding a
+    large share of the source never meets one task whole.
+    """
     from starloom.operators.keys import number_rows
+    from starloom.operators.quality import sort_struct
 
     rule = dim.rule
-    cols = [rule.key, *rule.values]
-    order = [F.col(c).asc_nulls_last() for c in rule.values]
-    w = Window.partitionBy(rule.key).orderBy(*order)
-    ranked = source.select(*cols).withColumn("_rn", F.row_number().over(w)).withColumn("_bad", rule.bad())
-    first_good = ranked.filter(~F.col("_bad")).groupBy(rule.key).agg(F.min("_rn").alias("_good"))
-    marked = ranked.join(first_good, rule.key, "left")
-    stops = marked.filter(F.col("_good").isNull() | (F.col("_rn") < F.col("_good"))
-                          | (F.col("_rn") == F.col("_good") + 1))
-    labelled = stops.select(rule.key, "_rn", rule.label({c: F.col(c) for c in cols}).alias("label"))
-    numbered = number_rows(labelled, [F.col(rule.key).asc_nulls_last(), F.col("_rn")], "call_no", 0)
+    key, values = rule.key, list(rule.values)
+    rows = source.select(key, *values).withColumn("_s", sort_struct(values)).withColumn("_bad", rule.bad())
+    firsts = rows.groupBy(key).agg(F.min(F.when(~F.col("_bad"), F.col("_s"))).alias("_good"))
+    marked = rows.alias("_r").join(firsts.alias("_f"), F.col(f"_r.{key}").eqNullSafe(F.col(f"_f.{key}")), "left") \
+        .select(*[F.col(f"_r.{c}").alias(c) for c in [key, *values, "_s"]], F.col("_f._good").alias("_good"))
+    before = marked.filter(F.col("_good").isNull() | (F.col("_s") < F.col("_good"))).select(key, *values, "_s")
+    # the row after the first good one: a copy of it when there is one, else the next larger row
+    after = marked.filter(F.col("_s") >= F.col("_good")).groupBy(key, "_good").agg(
+        F.sum(F.when(F.col("_s") == F.col("_good"), 1).otherwise(0)).alias("_copies"),
+        F.min(F.when(F.col("_s") > F.col("_good"), F.col("_s"))).alias("_larger"),
+    ).select(key, F.when(F.col("_copies") > 1, F.col("_good")).otherwise(F.col("_larger")).alias("_s")) \
+        .filter(F.col("_s").isNotNull()).select(key, *[F.col(f"_s.{c}").alias(c) for c in values], "_s")
+    stops = before.unionByName(after)
+    labelled = stops.select(key, "_s", rule.label({c: F.col(c) for c in [key, *values]}).alias("label"))
+    numbered = number_rows(labelled, [F.col(key).asc_nulls_last(), F.col("_s")], "call_no", 0)
     return numbered.select("call_no", "label")
 
 

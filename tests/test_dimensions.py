@@ -102,3 +102,39 @@ def test_quarantine_keeps_every_good_row(spark, warehouse):
         (2, "repeated key", "ACTOR_ID 2\r\nFIRST_NAME Cy"),
         (3, "repeated key", "ACTOR_ID 3\r\nFIRST_NAME Di"),
     ])
+
+
+def _restart_until_complete(data):
+    """The restarted actor load run call by call in plain Python: labels in call order and the final table."""
+    def order(r):
+        return tuple((v is None, v if v is not None else 0) for v in (r[0], r[1], r[2]))
+
+    source, stored, labels = list(data), {}, []
+    while True:
+        seen, stop = set(), None
+        for r in sorted((r for r in source if r[0] is None or r[0] not in stored), key=order):
+            if None in r or r[0] in seen:
+                stop = r
+                break
+            seen.add(r[0])
+            stored[r[0]] = r
+        if stop is None:
+            return labels, stored
+        name = "NULL" if stop[1] is None else stop[1][:25]
+        labels.append(f"ACTOR_ID {'NULL' if stop[0] is None else stop[0]}\r\nFIRST_NAME {name}")
+        source.remove(stop)
+
+
+def test_stop_sequence_matches_calling_again_and_again(spark):
+    from starloom.plans.loads import stop_sequence
+
+    t1, t2 = ts("2006-02-15 04:34:33"), ts("2007-03-01 10:00:00")
+    # made-up actors: a key with many rows (bad rows first, then copies), keys with only bad rows, NULL keys
+    data = ([(7, None, t1)] * 3 + [(7, "Ann", None), (7, "Ann", t1), (7, "Ann", t1), (7, "Bob", t2), (7, "Cy", t1)]
+            + [(3, None, t1), (3, None, t2), (None, "Nox", t1), (None, None, None)]
+            + [(5, "Eve", t2), (5, "Eve", t1), (1, "Al", t1), (2, "B" * 30, t1), (2, "B" * 30, t1)])
+    src = spark.createDataFrame(data, "actor_id bigint, first_name string, last_update timestamp_ntz")
+    labels, final = _restart_until_complete(data)
+    got = [r.label for r in stop_sequence(src, ACTOR_LOAD).orderBy("call_no").collect()]
+    assert got == labels
+    assert sorted(final) == [1, 2, 5, 7]
