@@ -124,11 +124,14 @@ def dimension_drift_report(spark: SparkSession, source_dir: str, loaded_before:
     stored = early.groupBy("actor_id").agg(F.min(F.struct("first_name", "last_update")).alias("s")).select(
         "actor_id", cut("s.first_name", 25).alias("stored_first_name"), F.col("s.last_update").alias(
             "stored_last_update"))
-    w = Window.partitionBy("actor_id").orderBy(F.col("last_update").desc_nulls_last(),
-                                               F.col("first_name").asc_nulls_last())
-    latest = actor.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(
-        "actor_id", cut("first_name", 25).alias("source_first_name"),
-        F.col("last_update").alias("source_last_update"))
+    # the latest row per id (ties: smallest first_name, NULLs last) as one combinable minimum: the time
+    # before a far date grows as last_update falls, so its minimum is the latest last_update
+    newest_first = F.timestamp_diff("MICROSECOND", F.col("last_update"), F.lit("9999-12-31").cast("timestamp_ntz"))
+    latest = actor.groupBy("actor_id").agg(F.min(F.struct(
+        F.col("last_update").isNull().alias("_tn"), newest_first.alias("_t"), F.col("first_name").isNull().alias(
+            "_fn"), "first_name", "last_update")).alias("s")).select(
+        "actor_id", cut("s.first_name", 25).alias("source_first_name"),
+        F.col("s.last_update").alias("source_last_update"))
     both = stored.join(latest, "actor_id")
     drift = ~F.col("stored_first_name").eqNullSafe(F.col("source_first_name")) | ~F.col(
         "stored_last_update").eqNullSafe(F.col("source_last_update"))

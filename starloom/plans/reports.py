@@ -169,8 +169,15 @@ def film_rank_in_category(spark: SparkSession, source_dir: str) -> DataFrame:
     per_film = _rental_films(run, require_film=False).filter(F.col("film_id").isNotNull()).groupBy(
         "film_id").agg(F.count(F.lit(1)).alias("rentals"))
     rows = per_film.join(_known_categories(run), "film_id")
-    w = Window.partitionBy("category_id").orderBy(F.col("rentals").desc())
-    return rows.select("category_id", "film_id", "rentals", F.rank().over(w).cast("int").alias("rank_no"))
+    # A film's rank is 1 + the films of its category with more rentals, so the window runs over the distinct
+    # rental counts of a category with their film counts, never over the films: k distinct counts need at
+    # least 1 + 2 + ... + k rentals, so a category has at most sqrt(2 * rentals) of them.
+    levels = rows.groupBy("category_id", "rentals").agg(F.count(F.lit(1)).alias("_films"))
+    above = Window.partitionBy("category_id").orderBy(F.col("rentals").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = levels.select("category_id", "rentals",
+                          (F.coalesce(F.sum("_films").over(above), F.lit(0)) + 1).cast("int").alias("rank_no"))
+    return rows.join(ranks, ["category_id", "rentals"]).select("category_id", "film_id", "rentals", "rank_no")
 
 
 def rental_duration_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
