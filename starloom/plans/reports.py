@@ -275,3 +275,44 @@ def rentals_in_date_window(spark: SparkSession, source_dir: str, start: str = WI
     run = Run.start(spark, source_dir, "rentals_in_date_window")
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
     return run.src.rental.filter((F.col("rental_date") >= lo) & (F.col("rental_date") < hi))
+
+
+def category_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and known category: dated current rentals of the category's films and their share of the month.
+
+    A film listed in several categories counts in each, so a month's shares can
+    sum to more than 1; rentals without a known category count only in the
+    month's total.
+    """
+    run = Run.start(spark, source_dir, "category_monthly_share")
+    dated = _dated(run.current_rentals()).select("rental_id", "inventory_id", "year", "month")
+    totals = dated.groupBy("year", "month").agg(F.count(F.lit(1)).alias("month_rentals"))
+    films = dated.join(run.src.read("inventory", ["inventory_id", "film_id"]), "inventory_id")
+    per_cat = films.join(_known_categories(run), "film_id").groupBy("year", "month", "category_id").agg(
+        F.count(F.lit(1)).alias("rentals"))
+    names = run.src.read("category", ["category_id", "name"]).groupBy("category_id").agg(
+        F.min("name").alias("category_name"))
+    return per_cat.join(totals, ["year", "month"]).join(names, "category_id", "left").select(
+        "year", "month", "category_id", "category_name", "rentals", "month_rentals",
+        (F.col("rentals") / F.col("month_rentals")).cast("double").alias("share"))
+
+
+CHURN_MONTHS = 6
+
+
+def churn_by_cohort(spark: SparkSession, source_dir: str, quiet_months: int = CHURN_MONTHS) -> DataFrame:
+    """Per cohort (month of first rental): customers, and those with no rental in the data's last months.
+
+    The last ``quiet_months`` calendar months end with the month of the latest
+    dated current rental. Only current rentals with a customer and a date count.
+    """
+    run = Run.start(spark, source_dir, "churn_by_cohort")
+    r = run.current_rentals().filter(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull())
+    per_customer = r.groupBy("customer_id").agg(F.trunc(F.min("rental_date"), "month").alias("cohort"),
+                                                F.trunc(F.max("rental_date"), "month").alias("last_month"))
+    edge = F.add_months(r.agg(F.trunc(F.max("rental_date"), "month")).scalar(), 1 - quiet_months)
+    marked = per_customer.withColumn("churned", F.col("last_month") < edge)
+    return marked.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(F.col("churned").cast("long")).alias("churned")).select(
+        F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"), "customers", "churned",
+        (F.col("churned") / F.col("customers")).cast("double").alias("churn_rate"))
