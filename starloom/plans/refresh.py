@@ -44,8 +44,16 @@ class PeriodFact:
                           period_columns=True)
 
     def write(self, rows: DataFrame, whole: bool = False) -> None:
+        """Overwrite the stored fact (``whole``) or only the years ``rows`` hold.
+
+        Rows are range-partitioned on the period and all keys before the write:
+        each task then writes files of one or a few years, while a year's rows
+        (and a hot key's) still spread over many tasks, unlike hashing on year.
+        """
         mode = "static" if whole else "dynamic"
-        (rows.select(*PERIOD_FACT_COLUMNS).repartition("year").write.mode("overwrite")
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        order = [F.col(c).asc_nulls_first() for c in ["year", "month", *FACT_KEYS]]
+        (rows.select(*PERIOD_FACT_COLUMNS).repartitionByRange(parts, *order).write.mode("overwrite")
          .option("partitionOverwriteMode", mode).partitionBy("year").parquet(self.path))
 
     def read(self, periods: DataFrame) -> DataFrame:
