@@ -70,3 +70,14 @@ def test_customer_stream_quarantines_bad_rows(spark, feed_dir, tmp_path):
                          & F.col("last_update").isNotNull())
     assert got.count() == good.select("customer_id").distinct().count()
     assert got.select("customer_id").distinct().count() == got.count()
+
+
+def test_calendar_stream_holds_the_batch_periods(spark, feed_dir, tmp_path):
+    from starloom.plans.warehouse import load_time
+    from starloom.sources.tables import Warehouse
+
+    got = jobs.stream_dim_time(spark, feed_dir, work=str(tmp_path / "w"), max_files=1)
+    rental = spark.read.parquet(f"{feed_dir}/rental.parquet").select("rental_date")
+    want = load_time(Warehouse(spark, str(tmp_path / "ref")), rental).table
+    assert rows(got, ["year", "month"]) == rows(want, ["year", "month"])
+    assert sorted(r.time_id for r in got.collect()) == list(range(1, want.count() + 1))
