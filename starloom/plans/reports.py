@@ -72,8 +72,9 @@ def store_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated current rentals and the money paid for them, per store of the item and month."""
     run = Run.start(spark, source_dir, "store_monthly_revenue")
     r = _dated(run.current_rentals()).select("rental_id", "inventory_id", "year", "month")
-    r = r.join(run.src.read("inventory", ["inventory_id", "store_id"]), "inventory_id", "left")
+    # payments first: both sides are already partitioned on rental_id by their reductions
     r = r.join(_paid_per_rental(run).select("rental_id", "total"), "rental_id", "left")
+    r = r.join(run.src.read("inventory", ["inventory_id", "store_id"]), "inventory_id", "left")
     return r.groupBy("store_id", "year", "month").agg(
         F.count(F.lit(1)).alias("rentals"),
         F.coalesce(F.sum("total"), _zero_money()).cast(MONEY).alias("revenue"))
@@ -194,16 +195,24 @@ def rental_duration_by_category(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def monthly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers by month of first rental, and how many of them rent in each later month."""
+    """Customers by month of first rental, and how many of them rent in each later month.
+
+    One aggregate per customer gathers the cohort and the set of months rented
+    in; the set is bounded by the months the data spans, whatever the number of
+    rentals, so even the busiest customer is one small row. Exploding the sets
+    and counting per (cohort, offset) needs no join back to the rentals.
+    """
     run = Run.start(spark, source_dir, "monthly_retention_cohorts")
     r = run.current_rentals().filter(F.col("customer_id").isNotNull() & F.col("rental_date").isNotNull())
-    active = r.select("customer_id", F.trunc("rental_date", "month").alias("m")).distinct()
-    first = active.groupBy("customer_id").agg(F.min("m").alias("cohort"))
-    sized = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    joined = active.join(first, "customer_id").withColumn(
-        "month_offset", F.months_between("m", "cohort").cast("int"))
-    counts = joined.groupBy("cohort", "month_offset").agg(F.count(F.lit(1)).alias("customers"))
-    return counts.join(F.broadcast(sized), "cohort").select(
+    per_customer = r.groupBy("customer_id").agg(
+        F.min(F.trunc("rental_date", "month")).alias("cohort"),
+        F.collect_set(F.trunc("rental_date", "month")).alias("months"))
+    offsets = per_customer.select("cohort", F.explode("months").alias("m")).select(
+        "cohort", F.months_between("m", "cohort").cast("int").alias("month_offset"))
+    counts = offsets.groupBy("cohort", "month_offset").agg(F.count(F.lit(1)).alias("customers"))
+    # month 0 holds every customer of the cohort, so its count is the cohort's size
+    sized = counts.filter(F.col("month_offset") == 0).select("cohort", F.col("customers").alias("cohort_size"))
+    return counts.join(sized, "cohort").select(
         F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"), "month_offset",
         "customers", "cohort_size")
 
