@@ -238,14 +238,15 @@ def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFr
     run = Run.start(spark, source_dir, "integrity")
     parts = []
     for src, col, dst, dcol in LINKS:
-        refs = run.src.read(src, [col]).select(F.col(col).alias("_v"))
+        # referring values are counted before the join, so a hot value or a mass of NULLs is one row per task
+        refs = run.src.read(src, [col]).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
         targets = run.src.read(dst, [dcol]).select(F.col(dcol).alias("_v")).distinct().withColumn("_hit", F.lit(1))
         joined = refs.join(targets, "_v", "left")
         parts.append(joined.agg(
-            F.count(F.lit(1)).alias("ref_rows"),
-            F.sum(F.when(F.col("_v").isNull(), 1).otherwise(0)).cast("bigint").alias("null_refs"),
-            F.sum(F.when(F.col("_v").isNotNull() & F.col("_hit").isNull(), 1).otherwise(0)).cast("bigint").alias(
-                "missing_refs"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("ref_rows"),
+            F.sum(F.when(F.col("_v").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("null_refs"),
+            F.sum(F.when(F.col("_v").isNotNull() & F.col("_hit").isNull(), F.col("_n")).otherwise(0)).cast(
+                "bigint").alias("missing_refs"),
         ).select(F.lit(f"{src}.{col}>{dst}.{dcol}").alias("link"), "ref_rows",
                  F.coalesce("null_refs", F.lit(0)).alias("null_refs"),
                  F.coalesce("missing_refs", F.lit(0)).alias("missing_refs")))
@@ -266,7 +267,8 @@ def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def unpaid_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rentals with no payment row at all."""
     run = Run.start(spark, source_dir, "unpaid_rentals")
-    paid = run.src.read("payment", ["rental_id"]).filter(F.col("rental_id").isNotNull())
+    # distinct paid ids: combined map-side, so a rental with many payment rows is one row on the join's right side
+    paid = run.src.read("payment", ["rental_id"]).filter(F.col("rental_id").isNotNull()).distinct()
     return run.current_rentals().join(paid, "rental_id", "left_anti").select(
         "rental_id", "rental_date", "customer_id", "return_date")
 
