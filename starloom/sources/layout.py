@@ -32,9 +32,17 @@ def layout_by_key(df: DataFrame, table: str, key: str = "customer_id", then_by:
     Bucketing needs a catalog table; ``path`` places its files explicitly.
     A hot key stays whole in its bucket by design: the bucket is what makes a
     per-key read touch one file set.
+
+    Rows are first rebalanced on ``key`` into a multiple of ``buckets``
+    partitions. Spark hashes the same way for both, so each partition holds
+    rows of one bucket and each task writes one file rather than one per
+    bucket; adaptive execution splits a hot bucket's partition over several
+    tasks (several files of that bucket) instead of one task writing it all.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key, then_by).format("parquet")
+    per_bucket = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets))
+    spread = df.hint("rebalance", buckets * per_bucket, key)
+    writer = spread.write.mode("overwrite").bucketBy(buckets, key).sortBy(key, then_by).format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
