@@ -45,3 +45,25 @@ def test_current_version_reduction_is_one_aggregate(spark, data_dir):
     text = plan_text(df)
     assert text.count("Exchange") == 1 and "Window" not in text
     assert F is not None
+
+
+def test_customer_layout_groups_without_a_shuffle(spark, data_dir):
+    from starloom.plans.layouts import layout_rental_by_customer
+
+    df = layout_rental_by_customer(spark, os.path.join(data_dir, "sf0.001"), buckets=4)
+    text = plan_text(df.groupBy("customer_id").agg(F.count(F.lit(1))))
+    assert "Exchange" not in text and "Bucketed: true" in text
+    # rows are rebalanced on the bucket key first, so each bucket is written by few tasks
+    assert len(df.inputFiles()) <= 8
+
+
+def test_period_fact_write_spreads_a_year_over_tasks(spark, data_dir, tmp_path):
+    from starloom.plans.refresh import PeriodFact
+
+    fact = PeriodFact(spark, str(tmp_path / "fact"))
+    rows = spark.range(4000).select(F.lit(2006).alias("year"), (F.col("id") % 12 + 1).cast("int").alias("month"),
+                                    *[F.col("id").alias(k) for k in ("film_id", "category_id", "customer_id",
+                                                                     "staff_id", "store_id", "inventory_id")],
+                                    F.lit(1).alias("quantity"), F.lit(1).cast("decimal(10,2)").alias("amount"))
+    fact.write(rows, whole=True)
+    assert len([f for f in os.listdir(tmp_path / "fact" / "year=2006") if f.endswith(".parquet")]) > 1
