@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import with_period
 from starloom.operators.aggregates import payment_totals
 from starloom.operators.versions import distinct_bridge, distinct_payments
 from starloom.plans.context import Run
@@ -60,8 +61,7 @@ def _dim(name: str):
 # ---------------------------------------------------------------- reports from the current feed
 
 def _dated(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("rental_date").isNotNull()).withColumn("year", F.year("rental_date")).withColumn(
-        "month", F.month("rental_date"))
+    return with_period(df.filter(F.col("rental_date").isNotNull()), "rental_date")
 
 
 def _paid_per_rental(run: Run) -> DataFrame:

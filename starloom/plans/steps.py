@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.aggregates import payment_totals
+from starloom.operators.aggregates import aggregate_fact, payment_totals
 from starloom.operators.joins import join_bridge, lookup
 from starloom.operators.keys import new_rows, number_rows
 from starloom.operators.periods import attach_periods, calendar_periods, date_bounds, filter_periods
@@ -69,10 +69,8 @@ def aggregate_fact_measures(spark: SparkSession, source_dir: str, warehouse: str
     cat = load_dimension(run.wh, run.src.category, CATEGORY_LOAD).table
     s = run.src
     lines = rental_lines(run.current_rentals(), s.payment, s.inventory, s.film, s.film_category, cat)
-    return lines.groupBy(*FACT_KEYS).agg(
-        F.sum(F.coalesce(F.col("payments"), F.lit(1))).cast("bigint").alias("quantity"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(20,2)").alias("amount"),
-    )
+    measures = aggregate_fact(lines, FACT_KEYS, count_col="payments", amount_col="total")
+    return measures.withColumn("quantity", F.col("quantity").cast("bigint"))
 
 
 def rental_surrogate_keys(spark: SparkSession, source_dir: str, start: int = 0) -> DataFrame:

@@ -16,7 +16,6 @@ class TableSpec:
     ``widths``     string columns cut to a number of characters before storing
     ``required``   columns that must not be NULL
     ``label``      (caption, column) pairs that describe a row in error reports
-    ``source_key`` the source column holding the natural key, when it differs
     """
 
     name: str
