@@ -158,6 +158,22 @@ def inventory_monthly_utilization(spark: SparkSession, source_dir: str) -> DataF
         (F.col("items_rented") / F.col("items_owned")).cast("double").alias("utilization"))
 
 
+def store_inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated current rentals per store and month, per copy the store owns: how hard its stock works.
+
+    Beside inventory_monthly_utilization (the share of copies rented at least
+    once), this counts every rental, so a few very popular copies show here.
+    """
+    run = Run.start(spark, source_dir, "store_inventory_turnover")
+    inv = run.src.read("inventory", ["inventory_id", "store_id"]).filter(F.col("store_id").isNotNull())
+    owned = inv.groupBy("store_id").agg(F.count(F.lit(1)).alias("items_owned"))
+    rented = _dated(run.current_rentals()).join(inv, "inventory_id").groupBy("store_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("rentals"))
+    return rented.join(owned, "store_id").select(
+        "store_id", "year", "month", "rentals", "items_owned",
+        (F.col("rentals") / F.col("items_owned")).cast("double").alias("turnover"))
+
+
 def _known_categories(run: Run) -> DataFrame:
     """Film to category pairs (repeats once) naming a category present in category."""
     return distinct_bridge(run.src.film_category).join(
