@@ -174,6 +174,29 @@ def store_inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("rentals") / F.col("items_owned")).cast("double").alias("turnover"))
 
 
+def film_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per film and calendar month (1-12): rentals, and how much more the film rents then than the chain does.
+
+    seasonal_index = (the film's share of its rentals falling in that month) /
+    (the chain's share of all rentals falling in that month), so months the
+    data covers more often, or busy months, do not make every film look
+    seasonal; 1 means the film follows the chain. Only dated current rentals
+    of films present in film count.
+    """
+    run = Run.start(spark, source_dir, "film_seasonality")
+    r = _rental_films(run).filter(F.col("rental_date").isNotNull()).select(
+        "film_id", F.month("rental_date").alias("month"))
+    per = r.groupBy("film_id", "month").agg(F.count(F.lit(1)).alias("rentals"))
+    film_totals = per.groupBy("film_id").agg(F.sum("rentals").alias("film_rentals"))
+    # at most twelve rows, so always safe to broadcast: the chain's rentals per calendar month
+    chain = per.groupBy("month").agg(F.sum("rentals").alias("chain_month"))
+    chain_all = per.agg(F.sum("rentals")).scalar()
+    return per.join(film_totals, "film_id").join(F.broadcast(chain), "month").select(
+        "film_id", "month", "rentals",
+        ((F.col("rentals") / F.col("film_rentals")) / (F.col("chain_month") / chain_all)).cast(
+            "double").alias("seasonal_index"))
+
+
 def _known_categories(run: Run) -> DataFrame:
     """Film to category pairs (repeats once) naming a category present in category."""
     return distinct_bridge(run.src.film_category).join(
