@@ -32,12 +32,21 @@ class PeriodFact:
         self.spark = spark
         self.path = path
 
-    def compute(self, rentals: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame,
+    def compute(self, rentals: DataFrame | None, payment: DataFrame, inventory: DataFrame, film: DataFrame,
                 film_category: DataFrame, dim_category: DataFrame, periods: DataFrame,
-                years: list[int] | None = None) -> DataFrame:
-        """Fact rows (with zero rows) of ``periods``, for all years or only ``years``."""
+                years: list[int] | None = None, versions: DataFrame | None = None) -> DataFrame:
+        """Fact rows (with zero rows) of ``periods``, for all years or only ``years``.
+
+        Pass the current rentals, or with ``years`` the raw rental ``versions``
+        instead: a rental whose current version falls in a year has that
+        version among its rows, so only the versions of rentals with some
+        version dated in ``years`` are reduced, not the whole history.
+        """
         if years is not None:
             periods = periods.filter(F.col("year").isin(years))
+            if versions is not None:
+                dated_in = versions.filter(F.year("rental_date").isin(years)).select("rental_id").distinct()
+                rentals = current_rentals(versions.join(dated_in, "rental_id", "left_semi"))
             rentals = rentals.filter(F.year("rental_date").isin(years))
         cal = number_small(periods, [F.col("year"), F.col("month").asc_nulls_first()], "time_id", 0)
         return build_fact(rentals, payment, inventory, film, film_category, dim_category, cal,
@@ -104,5 +113,5 @@ def refresh_fact_changed_periods(spark: SparkSession, source_dir: str, cutoff: s
                .unionByName(grown))
     years = collect_years(touched)
     if years:
-        fact.write(fact.compute(current, payment, inventory, film, bridge, cat, periods, years))
+        fact.write(fact.compute(None, payment, inventory, film, bridge, cat, periods, years, versions=rental))
     return fact.read(periods)

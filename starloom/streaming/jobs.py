@@ -186,7 +186,8 @@ def stream_fact_rental(spark: SparkSession, source_dir: str, work: str | None =
                    .unionByName(years_of(before.join(ids, "rental_id", "left_semi"))).unionByName(grown))
         years = collect_years(touched)
         if years:
-            fact.write(fact.compute(after, payment, inventory, film, bridge, cat, periods, years))
+            fact.write(fact.compute(None, payment, inventory, film, bridge, cat, periods, years,
+                                    versions=log.read().drop("batch_id")))
 
     run_to_end(feed(spark, source_dir, "rental", max_files).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     return fact.read(calendar_periods(bounds()))
