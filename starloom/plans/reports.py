@@ -298,8 +298,9 @@ def renter_address_keys(spark: SparkSession, source_dir: str, warehouse: str | N
 def customer_rental_history(spark: SparkSession, source_dir: str, customer: int = 1) -> DataFrame:
     """One customer's current rentals with the film of the item and what was paid.
 
-    Only the versions of rentals the customer ever appears on are reduced,
-    so on a customer-clustered layout the read touches one bucket's worth.
+    Only the versions of rentals the customer ever appears on are reduced, and
+    only their payments summed, so on a customer-clustered layout the read
+    touches one bucket's worth.
     """
     run = Run.start(spark, source_dir, "customer_rental_history")
     from starloom.operators.versions import current_rentals
@@ -307,7 +308,9 @@ def customer_rental_history(spark: SparkSession, source_dir: str, customer: int
     ids = rental.filter(F.col("customer_id") == F.lit(customer)).select("rental_id").distinct()
     cur = current_rentals(rental.join(ids, "rental_id", "left_semi")).filter(F.col("customer_id") == F.lit(customer))
     cur = cur.join(run.src.read("inventory", ["inventory_id", "film_id"]), "inventory_id", "left")
-    cur = cur.join(_paid_per_rental(run), "rental_id", "left")
+    # only those rentals' payments are deduplicated and summed (copies of a payment share its rental_id)
+    paid = payment_totals(distinct_payments(run.src.payment.join(ids, "rental_id", "left_semi")))
+    cur = cur.join(paid, "rental_id", "left")
     return cur.select("rental_id", "rental_date", "return_date", "inventory_id", "film_id",
                       F.coalesce("total", _zero_money()).cast(MONEY).alias("paid"),
                       F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"))
