@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The order that decides which version of a rental is current: greatest first,
@@ -34,6 +34,17 @@ def current_rentals(rental: DataFrame) -> DataFrame:
     return latest_rows(rental, ["rental_id"], RENTAL_VERSION_ORDER)
 
 
+def current_rentals_where(rental: DataFrame, predicate: Column) -> DataFrame:
+    """Current rentals whose current version meets ``predicate`` (a test on a row's own columns).
+
+    A rental's current version is one of its rows, so a rental with no row
+    meeting the predicate cannot qualify: a semi-join on rental_id drops those
+    rentals before the reduction, and only the rest is aggregated.
+    """
+    ids = rental.filter(predicate).select("rental_id").distinct()
+    return current_rentals(rental.join(ids, "rental_id", "left_semi")).filter(predicate)
+
+
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key where rows sharing a key are copies (any copy is the row)."""
     return df.dropDuplicates(list(keys))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import new_rows, number_small
 from starloom.operators.periods import calendar_periods, date_bounds
-from starloom.operators.versions import current_rentals
+from starloom.operators.versions import current_rentals, current_rentals_where
 from starloom.plans.context import Run
 from starloom.plans.model import CATEGORY_LOAD, FACT_KEYS
 from starloom.plans.warehouse import build_fact, load_dimension
@@ -44,10 +44,8 @@ class PeriodFact:
         """
         if years is not None:
             periods = periods.filter(F.col("year").isin(years))
-            if versions is not None:
-                dated_in = versions.filter(F.year("rental_date").isin(years)).select("rental_id").distinct()
-                rentals = current_rentals(versions.join(dated_in, "rental_id", "left_semi"))
-            rentals = rentals.filter(F.year("rental_date").isin(years))
+            in_years = F.year("rental_date").isin(years)
+            rentals = current_rentals_where(versions, in_years) if versions is not None else rentals.filter(in_years)
         cal = number_small(periods, [F.col("year"), F.col("month").asc_nulls_first()], "time_id", 0)
         return build_fact(rentals, payment, inventory, film, film_category, dim_category, cal,
                           period_columns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import with_period
 from starloom.operators.aggregates import payment_totals
-from starloom.operators.versions import distinct_bridge, distinct_payments
+from starloom.operators.versions import current_rentals_where, distinct_bridge, distinct_payments
 from starloom.plans.context import Run
 from starloom.plans.loads import _fact
 
@@ -276,7 +276,7 @@ def unreturned_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rentals not returned yet, with whole days out as of the latest rental date."""
     run = Run.start(spark, source_dir, "unreturned_rentals")
     as_of = run.src.read("rental", ["rental_date"]).agg(F.max("rental_date")).scalar()
-    r = run.current_rentals().filter(F.col("return_date").isNull() & F.col("rental_date").isNotNull())
+    r = current_rentals_where(run.src.rental, F.col("return_date").isNull() & F.col("rental_date").isNotNull())
     days = F.floor(F.timestamp_diff("MICROSECOND", F.col("rental_date"), as_of) / F.lit(86_400_000_000))
     return r.select("rental_id", "customer_id", "inventory_id", "rental_date", days.cast("int").alias("days_out"))
 
@@ -303,10 +303,8 @@ def customer_rental_history(spark: SparkSession, source_dir: str, customer: int
     touches one bucket's worth.
     """
     run = Run.start(spark, source_dir, "customer_rental_history")
-    from starloom.operators.versions import current_rentals
-    rental = run.src.rental
-    ids = rental.filter(F.col("customer_id") == F.lit(customer)).select("rental_id").distinct()
-    cur = current_rentals(rental.join(ids, "rental_id", "left_semi")).filter(F.col("customer_id") == F.lit(customer))
+    cur = current_rentals_where(run.src.rental, F.col("customer_id") == F.lit(customer))
+    ids = cur.select("rental_id")
     cur = cur.join(run.src.read("inventory", ["inventory_id", "film_id"]), "inventory_id", "left")
     # only those rentals' payments are deduplicated and summed (copies of a payment share its rental_id)
     paid = payment_totals(distinct_payments(run.src.payment.join(ids, "rental_id", "left_semi")))

@@ -111,3 +111,17 @@ def test_refresh_rebuilds_a_target(spark, warehouse):
     warehouse.append(actors(spark, [(1, "Ana")]), DIM_ACTOR)
     out = warehouse.refresh(DIM_ACTOR, lambda: warehouse.append(actors(spark, [(2, "Bo")]), DIM_ACTOR))
     assert rows(out, ["actor_id", "first_name"]) == [(2, "Bo")]
+
+
+def test_current_rentals_where_checks_the_current_version(spark):
+    from starloom.operators.versions import current_rentals_where
+
+    t1, t2 = ts("2006-01-01 00:00:00"), ts("2006-02-01 00:00:00")
+    # rental 1 moved from customer 5 to 6; rental 2 moved to customer 5; rental 3 has a NULL customer
+    versions = spark.createDataFrame(
+        [(1, t1, 10, 5, None, 1, t1), (1, t1, 10, 6, None, 1, t2), (2, t1, 11, 7, None, 1, t1),
+         (2, t1, 11, 5, None, 1, t2), (2, t1, 11, 5, None, 1, t2), (3, t1, 12, None, None, 1, t1)],
+        "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
+        "return_date timestamp_ntz, staff_id bigint, last_update timestamp_ntz")
+    got = current_rentals_where(versions, F.col("customer_id") == 5)
+    assert rows(got, ["rental_id", "customer_id"]) == [(2, 5)]
