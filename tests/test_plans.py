@@ -67,3 +67,16 @@ def test_period_fact_write_spreads_a_year_over_tasks(spark, data_dir, tmp_path):
                                     F.lit(1).alias("quantity"), F.lit(1).cast("decimal(10,2)").alias("amount"))
     fact.write(rows, whole=True)
     assert len([f for f in os.listdir(tmp_path / "fact" / "year=2006") if f.endswith(".parquet")]) > 1
+
+
+def test_date_layout_serves_date_range_reads(spark, data_dir):
+    from starloom.plans.layouts import layout_rental_by_date
+
+    df = layout_rental_by_date(spark, os.path.join(data_dir, "sf0.001"))
+    window = df.filter((F.col("rental_date") >= F.lit("2005-06-01").cast("timestamp_ntz"))
+                       & (F.col("rental_date") < F.lit("2005-07-01").cast("timestamp_ntz")))
+    assert "PushedFilters: [IsNotNull(rental_date), GreaterThanOrEqual(rental_date" in plan_text(window)
+    # files hold consecutive date ranges: each file's dates lie between its neighbours'
+    spans = sorted((r["lo"], r["hi"]) for r in df.groupBy(F.input_file_name()).agg(
+        F.min("rental_date").alias("lo"), F.max("rental_date").alias("hi")).collect() if r["lo"] is not None)
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
