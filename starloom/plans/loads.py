@@ -139,11 +139,7 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse: str | Non
     for spec in ALL_TARGETS:
         run.wh.reset(spec)
     results = run_all_loads(run, _all_sources(run))
-    parts = [run.wh.read(spec).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(spec.name).alias("table_name"), "row_count") for spec in ALL_TARGETS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = _target_counts(run)
     out.stop_labels = {name: r.stop_label for name, r in results.items()}
     return out
 
@@ -167,14 +163,23 @@ def refresh_warehouse_incremental(spark: SparkSession, source_dir: str, warehous
     for spec in ALL_TARGETS:
         run.wh.reset(spec)
     run_all_loads(run, extract)
-    before = {spec.name: run.wh.read(spec).count() for spec in ALL_TARGETS}
+    before = {r["table_name"]: r["row_count"] for r in _target_counts(run).collect()}
     run_all_loads(run, full)
-    rows = []
-    for spec in ALL_TARGETS:
-        after = run.wh.read(spec).count()
-        added = after if spec.name == "fact_rental" else after - before[spec.name]
-        rows.append((spec.name, after, added))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, new_rows bigint")
+    after = _target_counts(run)
+    first = F.create_map(*[F.lit(x) for name, n in before.items() for x in (name, n)])
+    added = F.when(F.col("table_name") == "fact_rental", F.col("row_count")).otherwise(
+        F.col("row_count") - first[F.col("table_name")])
+    return after.select("table_name", "row_count", added.cast("bigint").alias("new_rows"))
+
+
+def _target_counts(run: Run) -> DataFrame:
+    """Stored rows of every target, as one job: a union of eight counts (eight rows)."""
+    parts = [run.wh.read(spec).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(spec.name).alias("table_name"), "row_count") for spec in ALL_TARGETS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def first_error_per_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
