@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.text import read_table, stored
+from starloom.llm.text import read_table, stored, with_row_id
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -115,9 +115,15 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     )
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
+    rows = with_row_id(docs.select(F.struct("*").alias("document"), F.col("text").alias("text")))
+    found = contained_items(rows.select("row_id", "text"), benchmark).select("row_id").distinct()
+    return rows.join(found, "row_id", "left_anti").select("document.*")
+
+
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item, where it begins and how similar it is."""
-    docs = read_table(spark, source_dir, "documents")
-    docs = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id")).alias("row_id"), "text")
-    found = contained_items(docs, read_table(spark, source_dir, "benchmark"))
+    docs = with_row_id(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    found = contained_items(docs.select(F.struct("row_id", "doc_id").alias("row_id"), "text"), read_table(spark, source_dir, "benchmark"))
     return found.select("row_id.doc_id", "item_id", "first_word", "similarity")

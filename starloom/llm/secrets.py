@@ -113,6 +113,15 @@ def mask(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, rest))
 
 
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with the secrets of ``text`` masked; n_chars, if there, is the new length of the texts that changed."""
+    rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text"))
+    found = scan(rows, train(labelled_strings(docs)))
+    clean = found.withColumn("masked", mask(F.col("text"), F.col("spans")))
+    changed = {"text": F.col("masked"), "n_chars": F.when(F.size("spans") > 0, F.length("masked")).otherwise(F.col("document.n_chars")) if "n_chars" in docs.columns else None}
+    return clean.select(*(changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(f"document.`{c}`") for c in docs.columns))
+
+
 def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
 

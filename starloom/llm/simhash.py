@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from starloom.llm.components import connected_components
-from starloom.llm.text import byte_texts, read_table, stored, word_blocks
+from starloom.llm.text import byte_texts, read_table, stored, with_row_id, word_blocks
 
 SHINGLE = 3
 DISTANCE = 2
@@ -162,21 +162,34 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE, largest_subtr
     return near.union(meeting_links(crowded, distance))
 
 
+def group_roots(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """(fingerprint, root) for each distinct fingerprint; linked ones share the root."""
+    groups = connected_components(link_fingerprints(prints, distance)).withColumnRenamed("node", "fingerprint")
+    return prints.select("fingerprint").distinct().join(groups, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id that links lead to, for each row.
 
-    NULL ids take part but are nobody's smallest, unless a group has no other; repeated rows each return a row.
+    NULL ids take part but are a group's smallest only if it has no other; repeated rows each return a row.
     """
     marked = stored(with_fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle, ["doc_id"]), "document-fingerprints")
-    groups = connected_components(link_fingerprints(marked, distance))
-    own = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    root = F.coalesce("component", "fingerprint")
-    own = own.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select("fingerprint", "first", root.alias("root"))
-    smallest = own.groupBy("root").agg(F.min("first").alias("component_id"))
-    ids = own.join(smallest, "root").select("fingerprint", "component_id")
+    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    own = first.join(group_roots(marked, distance), "fingerprint")
+    ids = own.join(own.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "component_id")
     return marked.join(ids, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One row of each group of near-duplicates, that with the smallest doc_id, with all its columns."""
+    rows = with_row_id(docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("doc_id"), F.col("text").alias("text")))
+    marked = stored(with_fingerprints(rows, shingle, ["doc_id", "row_id"]), "document-fingerprints")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")).alias("smallest")
+    firsts = marked.groupBy("fingerprint").agg(smallest).join(group_roots(marked, distance), "fingerprint")
+    chosen = firsts.groupBy("root").agg(F.min("smallest").alias("smallest")).select("smallest.row_id")
+    return rows.join(chosen, "row_id", "left_semi").select("document.*")
+
+
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, at most 2 differing bits."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"))

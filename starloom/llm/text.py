@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_id(df: DataFrame) -> DataFrame:
+    """``df`` with a unique ``row_id`` that stays the same each time the rows are read.
+
+    Rows of a plain Parquet scan are named by file and position, which don't depend on how
+    a scan is divided; any other rows are first written to the shared folder.
+    """
+    try:
+        return df.select("*", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")).alias("row_id"))
+    except AnalysisException:
+        return stored(df.select("*", F.struct(F.lit(0).cast("long").alias("file"), F.monotonically_increasing_id().alias("place")).alias("row_id")), "rows")
+
+
 def fold_of(column: str, folds: int) -> Column:
     """The fold of an id: crc32 of its text, modulo ``folds`` (a NULL id counts as empty text)."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % folds

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.text import read_table, stored
+from starloom.llm.text import read_table, stored, with_row_id
 from starloom.session import new_work_dir
 
 BLOCK = 1_000
@@ -129,11 +129,11 @@ class Ranges:
 def write_archive(pages: DataFrame, least_bytes: int = 0) -> Archive:
     """Write ``pages`` (page_id, url, payload as binary). Payloads under ``least_bytes`` are never revisits."""
     root = new_work_dir(pages.sparkSession, "warc")
-    pages = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
+    pages = with_row_id(pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload")))
     pages = pages.withColumn("digest", F.unhex(F.sha1("payload")))
-    first = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "row")).alias("first")
+    first = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "row_id")).alias("first")
     held = pages.join(pages.groupBy("digest").agg(first), "digest")
-    own = (F.col("row") == F.col("first.row")) | (F.length("payload") < least_bytes)
+    own = (F.col("row_id") == F.col("first.row_id")) | (F.length("payload") < least_bytes)
     records = held.select("page_id", "url", "digest", F.length("payload").alias("size"), F.when(own, F.col("payload")).alias("payload"), F.col("first.page_id").alias("refers_to"))
 
     def write(batches):
