@@ -79,7 +79,7 @@ def rules() -> list[Rule]:
     for label, keyword, name, versions in LICENCES:
         for version in (*versions, ""):
             own = f"{label}-{version.replace(' clause', '-clause').replace(' ', '.')}" if version else label
-            number = f"(?: v(?:ersion)?)? {version}" if version else ""
+            number = f"(?:(?: version| v)? | v){version}" if version else ""
             better = 2 if version else 0
             made += [
                 Rule(own, keyword, f"{GRANT} {name}(?:{WORD})?{number}", 5 + better, 1.0),

@@ -3,7 +3,7 @@
 Patterns find assigned passwords and tokens (``assign``), access key ids (``access``) and
 long hexadecimal strings (``hex``). Beyond these, every run of 20 or more key characters
 is compared under two first-order Markov models of characters, one of random strings and
-one of ordinary identifiers; it is a secret (``random``) if its log-likelihood ratio is at
+one of ordinary identifiers; it is a secret (``random``) if it has letters and digits, its log-likelihood ratio is at
 least ``LEAST_RATIO`` for each pair of neighbouring characters, and no pattern found it.
 
 The models are trained on labelled samples. ``labelled_strings`` takes them from about
@@ -70,11 +70,17 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random over ordinary, from ``samples`` (string, random)."""
     size = len(ALPHABET) + 1
     pairs = samples.where(F.length("string") > 1).select("random", F.explode(pair_codes(F.col("string"))).alias("pair"))
-    counts = {True: [1.0] * size**2, False: [1.0] * size**2}
+    counts = {True: [0] * size**2, False: [0] * size**2}
     for row in pairs.groupBy("random", "pair").count().collect():
-        counts[row["random"]][row["pair"]] += row["count"]
-    follows = {k: [sum(v[a * size : (a + 1) * size]) for a in range(size)] for k, v in counts.items()}
-    return [math.log(counts[True][p] / follows[True][p // size] * follows[False][p // size] / counts[False][p]) for p in range(size**2)]
+        counts[row["random"]][row["pair"]] = row["count"]
+
+    def logs(seen: list[int]) -> list[float]:
+        """log P(next | character), drawn towards the next character's own share where pairs are rare."""
+        after = [sum(seen[a * size : (a + 1) * size]) for a in range(size)]
+        share = [0.99 * sum(seen[b::size]) / max(1, sum(seen)) + 0.01 / size for b in range(size)]
+        return [math.log((seen[a * size + b] + 10 * share[b]) / (after[a] + 10)) for a in range(size) for b in range(size)]
+
+    return [x - y for x, y in zip(logs(counts[True]), logs(counts[False]))]
 
 
 def all_spans(text: Column, ratios: list[float]) -> tuple[Column, Column]:
@@ -85,7 +91,8 @@ def all_spans(text: Column, ratios: list[float]) -> tuple[Column, Column]:
 
     def looks_random(span: Column) -> Column:
         ratio = F.aggregate(pair_codes(span["value"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
-        return ratio >= LEAST_RATIO * (F.length(span["value"]) - 1)
+        mixed = span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]")
+        return mixed & (ratio >= LEAST_RATIO * (F.length(span["value"]) - 1))
 
     return base, F.filter(long, looks_random)
 
