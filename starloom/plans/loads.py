@@ -24,6 +24,7 @@ from starloom.plans.model import (
     DIM_TIME,
     FILM_LOAD,
     KEYED_LOADS,
+    LOAD_REPORT,
     STAFF_LOAD,
     KeyedDimension,
 )
@@ -37,46 +38,53 @@ from starloom.plans.warehouse import (
 )
 
 
-def _keyed(spark: SparkSession, source_dir: str, dim: KeyedDimension, warehouse: str | None) -> LoadResult:
+def _reported(run: Run, target: str, result: LoadResult) -> DataFrame:
+    """The loaded table, after the load's rows and stop label are added to the warehouse's load_report."""
+    done = [(target, result.added, result.stop_label)]
+    run.wh.append(run.spark.createDataFrame(done, LOAD_REPORT.schema), LOAD_REPORT)
+    return result.table
+
+
+def _keyed(spark: SparkSession, source_dir: str, dim: KeyedDimension, warehouse: str | None) -> DataFrame:
     run = Run.start(spark, source_dir, dim.spec.name, warehouse)
-    return load_dimension(run.wh, run.src.read(dim.source), dim)
+    return _reported(run, dim.spec.name, load_dimension(run.wh, run.src.read(dim.source), dim))
 
 
 def load_dim_actor(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Insert-only load of the actor dimension, stopping at the first bad row."""
-    return _keyed(spark, source_dir, ACTOR_LOAD, warehouse).table
+    return _keyed(spark, source_dir, ACTOR_LOAD, warehouse)
 
 
 def load_dim_customer(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Insert-only load of the customer dimension from the renter table, stopping at the first bad row."""
-    return _keyed(spark, source_dir, CUSTOMER_LOAD, warehouse).table
+    return _keyed(spark, source_dir, CUSTOMER_LOAD, warehouse)
 
 
 def load_dim_staff(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Insert-only load of the staff dimension, stopping at the first bad row."""
-    return _keyed(spark, source_dir, STAFF_LOAD, warehouse).table
+    return _keyed(spark, source_dir, STAFF_LOAD, warehouse)
 
 
 def load_dim_category(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Insert-only load of the category dimension, stopping at the first bad row."""
-    return _keyed(spark, source_dir, CATEGORY_LOAD, warehouse).table
+    return _keyed(spark, source_dir, CATEGORY_LOAD, warehouse)
 
 
 def load_dim_film(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Insert-only load of films with title and rate; rates must fit decimal(4,2)."""
-    return _keyed(spark, source_dir, FILM_LOAD, warehouse).table
+    return _keyed(spark, source_dir, FILM_LOAD, warehouse)
 
 
 def load_dim_address(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct address texts (cut to 50 characters, compared exactly) under consecutive keys."""
     run = Run.start(spark, source_dir, "dim_address", warehouse)
-    return load_address(run.wh, run.src.read("address", ["address"])).table
+    return _reported(run, "dim_address", load_address(run.wh, run.src.read("address", ["address"])))
 
 
 def load_dim_address_folded(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Address load where texts differing only in case or trailing blanks are one address."""
     run = Run.start(spark, source_dir, "dim_address_folded", warehouse)
-    return load_address(run.wh, run.src.read("address", ["address"]), folded=True).table
+    return _reported(run, "dim_address", load_address(run.wh, run.src.read("address", ["address"]), folded=True))
 
 
 def load_dim_time(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -40,6 +40,9 @@ FACT_RENTAL = _spec(
 
 QUARANTINE = _spec("quarantine", schema(("table_name", STRING), ("key_value", LONG), ("reason", STRING), ("label", STRING)), ())
 
+#: what each call of a dimension load did: the target, rows added, and the first bad row's label (NULL: it took all rows)
+LOAD_REPORT = _spec("load_report", schema(("target", STRING), ("added", LONG), ("stop_label", STRING)), ())
+
 FACT_KEYS = ("film_id", "category_id", "customer_id", "staff_id", "store_id", "inventory_id")
 
 ALL_TARGETS = (DIM_ACTOR, DIM_CUSTOMER, DIM_STAFF, DIM_CATEGORY, DIM_FILM, DIM_ADDRESS, DIM_TIME, FACT_RENTAL)

@@ -60,14 +60,9 @@ def source_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}.parquet"
 
 
-_FOOTERS: dict[str, T.StructType] = {}
-
-
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in a Parquet source's footer, read once per path and session run."""
-    if path not in _FOOTERS:
-        _FOOTERS[path] = spark.read.parquet(path).schema
-    return _FOOTERS[path]
+    """The schema in a Parquet source's footer as it is now, so that a change since the last read is seen."""
+    return spark.read.parquet(path).schema
 
 
 def read_source(spark: SparkSession, location: str, table: str, columns: list[str] | None = None,

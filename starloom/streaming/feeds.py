@@ -9,6 +9,13 @@ from starloom.sources.reader import check_schema, source_path, stored_schema
 from starloom.sources.schemas import SOURCE_SCHEMAS
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in the store that Spark itself reads it from."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(location).isDirectory()
+
+
 def feed(spark: SparkSession, location: str, table: str, max_files: int | None = None) -> DataFrame:
     """``table`` under ``location`` as a stream of new Parquet files, with its declared schema.
 
@@ -21,8 +28,7 @@ def feed(spark: SparkSession, location: str, table: str, max_files: int | None =
     reader = spark.readStream.schema(declared)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    import os
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(location)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.columns import cut
 from starloom.operators.versions import RENTAL_VERSION_ORDER, distinct_payments, latest_rows
@@ -83,7 +84,6 @@ def stream_monthly_payments(spark: SparkSession, source_dir: str, work: str | No
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("amount"),
         F.sum(F.when(F.col("amount") < 0, 1).otherwise(0)).cast("bigint").alias("refunds"))
     schema = "year int, month int, payments bigint, amount decimal(20,2), refunds bigint"
-    from pyspark.sql.types import StructType
     log = BatchLog(spark, f"{root}/months", StructType.fromDDL(schema))
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -122,17 +122,27 @@ def stream_dim_customer(spark: SparkSession, source_dir: str, work: str | None =
     return dims.read().drop("batch_id")
 
 
+def date_range(log: BatchLog) -> DataFrame:
+    """The earliest and latest rental date of all logged batches, as two rows of ``rental_date``."""
+    both = log.read().agg(F.array(F.min("lo"), F.max("hi")).alias("dates"))
+    return both.select(F.explode("dates").alias("rental_date"))
+
+
 def stream_dim_time(spark: SparkSession, source_dir: str, work: str | None = None,
                     max_files: int | None = None) -> DataFrame:
     """The calendar grown by one calendar load per micro-batch of the rental feed.
 
-    Each load appends only periods not stored, so a replayed batch adds nothing.
+    Each load covers the range of all rentals seen so far, so months between two
+    batches are not left out, and appends only periods not stored, so a replayed
+    batch adds nothing.
     """
     root = _area(spark, "stream_dim_time", work)
     wh = Warehouse(spark, f"{root}/warehouse")
+    seen = BatchLog(spark, f"{root}/bounds", StructType.fromDDL("lo timestamp_ntz, hi timestamp_ntz"))
 
     def grow(batch: DataFrame, batch_id: int) -> None:
-        load_time(wh, batch.select("rental_date"))
+        seen.write(batch.agg(F.min("rental_date").alias("lo"), F.max("rental_date").alias("hi")), batch_id)
+        load_time(wh, date_range(seen))
 
     run_to_end(feed(spark, source_dir, "rental", max_files).writeStream.foreachBatch(grow), f"{root}/_checkpoint")
     return wh.read(DIM_TIME)
@@ -148,16 +158,14 @@ def stream_fact_rental(spark: SparkSession, source_dir: str, work: str | None =
                        max_files: int | None = None) -> DataFrame:
     """The rental fact maintained from the rental feed, by period (year and month).
 
-    Each micro-batch logs its rentals' greatest versions and its date bounds,
-    then rewrites the years it touches: those of its rentals' new current
-    versions, of the versions they supersede (which retracts them), and of
-    calendar periods the grown date range adds (which gain zero rows). Other
-    sources are read whole. A replayed batch recomputes the same years from
-    the same state, so restarts neither lose nor double-count rows.
+    Each micro-batch only logs its rentals' greatest versions and its date bounds.
+    When the stream has ended, the fact is computed once from the log and the
+    other sources as they are then, so payments that came since the last run
+    count even if no rental did.
     """
     from starloom.operators.periods import calendar_periods
     from starloom.plans.model import CATEGORY_LOAD
-    from starloom.plans.refresh import PeriodFact, collect_years, years_of
+    from starloom.plans.refresh import PeriodFact, collect_years
     from starloom.plans.warehouse import load_dimension
     from starloom.sources.reader import Sources
 
@@ -167,27 +175,16 @@ def stream_fact_rental(spark: SparkSession, source_dir: str, work: str | None =
     cat = load_dimension(wh, src.category, CATEGORY_LOAD).table
     payment, inventory, film, bridge = src.payment, src.inventory, src.film, src.film_category
     log = BatchLog(spark, f"{root}/versions", SOURCE_SCHEMAS["rental"])
-    from pyspark.sql.types import StructType
     bounds_log = BatchLog(spark, f"{root}/bounds", StructType.fromDDL("lo timestamp_ntz, hi timestamp_ntz"))
     fact = PeriodFact(spark, f"{root}/fact_by_period")
 
-    def bounds(before: int | None = None) -> DataFrame:
-        return bounds_log.read(before).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         log.write(latest_rows(batch, ["rental_id"], RENTAL_VERSION_ORDER), batch_id)
         bounds_log.write(batch.agg(F.min("rental_date").alias("lo"), F.max("rental_date").alias("hi")), batch_id)
-        before, after = current_state(log, before=batch_id), current_state(log)
-        ids = batch.select("rental_id").distinct()
-        old_periods, periods = calendar_periods(bounds(batch_id)), calendar_periods(bounds())
-        from starloom.operators.keys import new_rows
-        grown = new_rows(periods, old_periods, ["year", "month"], null_safe=True).select("year")
-        touched = (years_of(after.join(ids, "rental_id", "left_semi"))
-                   .unionByName(years_of(before.join(ids, "rental_id", "left_semi"))).unionByName(grown))
-        years = collect_years(touched)
-        if years:
-            fact.write(fact.compute(None, payment, inventory, film, bridge, cat, periods, years,
-                                    versions=log.read().drop("batch_id")))
 
     run_to_end(feed(spark, source_dir, "rental", max_files).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
-    return fact.read(calendar_periods(bounds()))
+    periods = calendar_periods(bounds_log.read().agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+    rows = fact.compute(None, payment, inventory, film, bridge, cat, periods, collect_years(periods.select("year")),
+                        versions=log.read().drop("batch_id"))
+    fact.write(rows, whole=True)
+    return fact.read(periods)

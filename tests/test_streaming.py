@@ -81,3 +81,34 @@ def test_calendar_stream_holds_the_batch_periods(spark, feed_dir, tmp_path):
     want = load_time(Warehouse(spark, str(tmp_path / "ref")), rental).table
     assert rows(got, ["year", "month"]) == rows(want, ["year", "month"])
     assert sorted(r.time_id for r in got.collect()) == list(range(1, want.count() + 1))
+
+
+def test_folders_are_read_by_uri_too(spark, feed_dir, tmp_path):
+    plain = jobs.stream_payment_dedup(spark, feed_dir, work=str(tmp_path / "a"))
+    by_uri = jobs.stream_payment_dedup(spark, f"file://{feed_dir}", work=str(tmp_path / "b"))
+    assert plain.count() == by_uri.count() > 0
+
+
+def test_months_between_two_batches_are_in_the_calendar(spark, tmp_path):
+    from tests.helpers import ts
+
+    work, schema = str(tmp_path / "w"), jobs.SOURCE_SCHEMAS["rental"]
+    for name, day in (("winter", "2005-01-10"), ("summer", "2005-07-20")):
+        row = (1, ts(day), 1, 1, None, 1, ts(day))
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "rental.parquet"))
+        got = jobs.stream_dim_time(spark, str(tmp_path), work=work, max_files=1)
+    assert {r.month for r in got.collect() if r.year == 2005} >= {None, 1, 2, 3, 4, 5, 6, 7}
+
+
+def test_a_payment_that_comes_after_the_rentals_counts_at_the_next_run(spark, feed_dir, tmp_path):
+    for table in TABLES:
+        source = os.path.join(feed_dir, f"{table}.parquet")
+        (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, tmp_path / f"{table}.parquet")
+    total = lambda fact: fact.filter("month IS NOT NULL").agg(F.sum("amount")).first()[0]
+    work = str(tmp_path / "w")
+    before = total(jobs.stream_fact_rental(spark, str(tmp_path), work=work))
+    payment = spark.read.parquet(str(tmp_path / "payment.parquet"))
+    paid = payment.filter("rental_id IS NOT NULL").join(current_rentals(spark.read.parquet(f"{feed_dir}/rental.parquet")).filter("rental_date IS NOT NULL").select("rental_id"), "rental_id")
+    late = paid.limit(1).withColumns({"payment_id": F.lit(10**9).cast("long"), "amount": F.lit(1000).cast("decimal(10,2)")})
+    late.select(payment.columns).write.mode("append").parquet(str(tmp_path / "payment.parquet"))
+    assert total(jobs.stream_fact_rental(spark, str(tmp_path), work=work)) >= before + 1000
