@@ -16,7 +16,7 @@ from starloom.operators.versions import current_rentals as reduce_rentals
 from starloom.operators.versions import distinct_bridge
 from starloom.operators.versions import distinct_payments as reduce_payments
 from starloom.plans.context import Run
-from starloom.plans.loads import _fact
+from starloom.plans.loads import stored_fact
 from starloom.plans.model import DIM_TIME, FACT_KEYS
 from starloom.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
@@ -43,7 +43,7 @@ def distinct_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _fact_and_calendar(spark: SparkSession, source_dir: str, purpose: str, warehouse: str | None):
     run = Run.start(spark, source_dir, purpose, warehouse)
-    fact = _fact(run).table
+    fact = stored_fact(run)
     return run, fact, run.wh.read(DIM_TIME)
 
 

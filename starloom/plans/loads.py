@@ -24,7 +24,9 @@ from starloom.plans.model import (
     DIM_TIME,
     FILM_LOAD,
     KEYED_LOADS,
+    FACT_RENTAL,
     LOAD_REPORT,
+    LOAD_STOPS,
     STAFF_LOAD,
     KeyedDimension,
 )
@@ -38,10 +40,14 @@ from starloom.plans.warehouse import (
 )
 
 
-def _reported(run: Run, target: str, result: LoadResult) -> DataFrame:
-    """The loaded table, after the load's rows and stop label are added to the warehouse's load_report."""
-    done = [(target, result.added, result.stop_label)]
+def _report(run: Run, results: dict[str, LoadResult]) -> None:
+    """Add each load's target, new rows and stop label to the warehouse's load_report."""
+    done = [(target, result.added, result.stop_label) for target, result in results.items()]
     run.wh.append(run.spark.createDataFrame(done, LOAD_REPORT.schema), LOAD_REPORT)
+
+
+def _reported(run: Run, target: str, result: LoadResult) -> DataFrame:
+    _report(run, {target: result})
     return result.table
 
 
@@ -99,6 +105,11 @@ def _fact(run: Run, mode: str = "replace") -> LoadResult:
     return load_fact(run.wh, s.rental, s.payment, s.inventory, s.film, s.film_category, cat, cal, mode=mode)
 
 
+def stored_fact(run: Run) -> DataFrame:
+    """The warehouse's fact as it is stored; it is loaded first where the warehouse holds none."""
+    return run.wh.read(FACT_RENTAL) if run.wh.exists(FACT_RENTAL) else _fact(run).table
+
+
 def load_fact_rental(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """The rental fact at year and month grain, with zero rows for empty periods."""
     return _fact(Run.start(spark, source_dir, "fact_rental", warehouse)).table
@@ -118,7 +129,10 @@ def load_fact_rental_append(spark: SparkSession, source_dir: str, warehouse: str
 
 
 def run_all_loads(run: Run, sources: dict[str, DataFrame]) -> dict[str, LoadResult]:
-    """Every load once, dimensions and calendar before the fact; a stopped load does not stop the rest."""
+    """Every load once, dimensions and calendar before the fact; a stopped load does not stop the rest.
+
+    What each load did is added to the warehouse's load_report.
+    """
     results: dict[str, LoadResult] = {}
     for dim in KEYED_LOADS:
         results[dim.spec.name] = load_dimension(run.wh, sources[dim.source], dim)
@@ -128,6 +142,7 @@ def run_all_loads(run: Run, sources: dict[str, DataFrame]) -> dict[str, LoadResu
     results["fact_rental"] = load_fact(
         run.wh, sources["rental"], sources["payment"], sources["inventory"], sources["film"],
         sources["film_category"], cat, cal)
+    _report(run, results)
     return results
 
 
@@ -137,19 +152,13 @@ def _all_sources(run: Run) -> dict[str, DataFrame]:
     return {n: run.src.read(n) for n in names}
 
 
-def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
 def rebuild_warehouse(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Recreate all eight targets empty and run every load once; one row count per target."""
     run = Run.start(spark, source_dir, "rebuild", warehouse)
     for spec in ALL_TARGETS:
         run.wh.reset(spec)
-    results = run_all_loads(run, _all_sources(run))
-    out = _target_counts(run)
-    out.stop_labels = {name: r.stop_label for name, r in results.items()}
-    return out
+    run_all_loads(run, _all_sources(run))
+    return _target_counts(run)
 
 
 EXTRACT_CUTOFF = "2007-01-01"
@@ -210,13 +219,14 @@ def resume_load_after_stop(spark: SparkSession, source_dir: str, warehouse: str
     in load order without a NULL value, and the calls stop, in load order, at
     each row before that one and at the row right after it. Both follow from
     aggregates per actor_id joined back to the rows, so the whole sequence of calls is
-    computed in one pass; the labels in call order are on ``stop_labels``.
+    computed in one pass. The labels are stored in call order in ``load_stops``.
     Rerunning from scratch gives the same table.
     """
     run = Run.start(spark, source_dir, "resume_actor", warehouse)
     source = run.src.read("actor")
     stored, _ = load_dimension_quarantined(run.wh, source, ACTOR_LOAD)
-    stored.stop_labels = stop_sequence(source, ACTOR_LOAD)
+    stops = stop_sequence(source, ACTOR_LOAD).withColumn("target", F.lit(ACTOR_LOAD.spec.name))
+    run.wh.replace(stops, LOAD_STOPS)
     return stored
 
 

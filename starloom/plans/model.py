@@ -43,6 +43,9 @@ QUARANTINE = _spec("quarantine", schema(("table_name", STRING), ("key_value", LO
 #: what each call of a dimension load did: the target, rows added, and the first bad row's label (NULL: it took all rows)
 LOAD_REPORT = _spec("load_report", schema(("target", STRING), ("added", LONG), ("stop_label", STRING)), ())
 
+#: the labels a load restarted after each bad row reports, numbered in call order
+LOAD_STOPS = _spec("load_stops", schema(("target", STRING), ("call_no", LONG), ("label", STRING)), ("target", "call_no"))
+
 FACT_KEYS = ("film_id", "category_id", "customer_id", "staff_id", "store_id", "inventory_id")
 
 ALL_TARGETS = (DIM_ACTOR, DIM_CUSTOMER, DIM_STAFF, DIM_CATEGORY, DIM_FILM, DIM_ADDRESS, DIM_TIME, FACT_RENTAL)

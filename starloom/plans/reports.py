@@ -1,6 +1,7 @@
 """Reports over the warehouse and the current state of the rental feed.
 
-The category reports read the fact as the fact load builds it. The others read
+The category reports read the fact that the warehouse holds, and load it only into
+one without a fact. The others read
 the sources directly, always through the same reductions: the current version
 of each rental and each payment once.
 """
@@ -14,7 +15,7 @@ from starloom.functions.columns import with_period
 from starloom.operators.aggregates import payment_totals
 from starloom.operators.versions import current_rentals_where, distinct_bridge, distinct_payments
 from starloom.plans.context import Run
-from starloom.plans.loads import _fact
+from starloom.plans.loads import stored_fact
 
 MONEY = "decimal(20,2)"
 
@@ -26,14 +27,16 @@ def _zero_money() -> F.Column:
 def category_report(fact: DataFrame, dim_time: DataFrame, dim_category: DataFrame, grain: str) -> DataFrame:
     """Quantity and amount per period and category name, on the fact rows of one grain.
 
-    The calendar (at most 13 rows a year) is broadcast; the category names
+    The grain's calendar keys (at most 12 a year) become a filter that the scan
+    uses to skip files, and the calendar is broadcast; the category names
     are left to Spark's size check, which broadcasts them while they stay
     under ``autoBroadcastJoinThreshold``. A NULL category stays NULL.
     """
     cal = dim_time.filter(F.col("month").isNotNull() if grain == "month" else F.col("month").isNull())
     periods = ["year", "month"] if grain == "month" else ["year"]
     names = dim_category.select("category_id", F.col("name").alias("category_name"))
-    rows = fact.join(F.broadcast(cal.select(F.col("time_id").cast("int").alias("time_id"), *periods)), "time_id")
+    held = [int(r["time_id"]) for r in cal.select("time_id").collect()]
+    rows = fact.filter(F.col("time_id").isin(held)).join(F.broadcast(cal.select(F.col("time_id").cast("int").alias("time_id"), *periods)), "time_id")
     rows = rows.join(names, "category_id", "left")
     return rows.groupBy(*periods, "category_name").agg(
         F.sum("quantity").cast("bigint").alias("quantity"), F.sum("amount").cast(MONEY).alias("amount"))
@@ -42,14 +45,14 @@ def category_report(fact: DataFrame, dim_time: DataFrame, dim_category: DataFram
 def monthly_category_report(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Quantity and amount per month and category name, months without rentals included."""
     run = Run.start(spark, source_dir, "monthly_category_report", warehouse)
-    fact = _fact(run).table
+    fact = stored_fact(run)
     return category_report(fact, run.wh.read(_dim("dim_time")), run.wh.read(_dim("dim_category")), "month")
 
 
 def yearly_category_report(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Quantity and amount per year and category name, from the fact's year rows."""
     run = Run.start(spark, source_dir, "yearly_category_report", warehouse)
-    fact = _fact(run).table
+    fact = stored_fact(run)
     return category_report(fact, run.wh.read(_dim("dim_time")), run.wh.read(_dim("dim_category")), "year")
 
 

@@ -198,14 +198,15 @@ def load_fact(wh: Warehouse, rental: DataFrame, payment: DataFrame, inventory: D
 
     ``mode='append'`` behaves like calling the original procedure again: every
     call adds a full copy. Replacing is idempotent, so a restarted load leaves
-    the same table.
+    the same table. The rows of a replaced fact are laid out by period, so that a
+    report of one grain or period reads few files.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     fact = build_fact(current_rentals(rental), payment, inventory, film, film_category, dim_category, dim_time,
                       fill=False)
     if mode == "replace":
-        wh.replace(fact, FACT_RENTAL, sort_by=["time_id"])
+        wh.replace(fact.repartitionByRange("time_id", *FACT_KEYS), FACT_RENTAL, sort_by=["time_id"])
         written = wh.read(FACT_RENTAL)
     else:
         batch = new_work_dir(wh.spark, "fact_batch")

@@ -66,9 +66,6 @@ def stream_payment_dedup(spark: SparkSession, source_dir: str, work: str | None
     return spark.read.schema(SOURCE_SCHEMAS["payment"]).parquet(f"{root}/payments")
 
 
-MONTHLY_PAYMENTS = SOURCE_SCHEMAS["payment"]
-
-
 def stream_monthly_payments(spark: SparkSession, source_dir: str, work: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Running payment totals per month of payment date; late rows still update their month.
@@ -163,9 +160,8 @@ def stream_fact_rental(spark: SparkSession, source_dir: str, work: str | None =
     other sources as they are then, so payments that came since the last run
     count even if no rental did.
     """
-    from starloom.operators.periods import calendar_periods
     from starloom.plans.model import CATEGORY_LOAD
-    from starloom.plans.refresh import PeriodFact, collect_years
+    from starloom.plans.refresh import PeriodFact, collect_periods
     from starloom.plans.warehouse import load_dimension
     from starloom.sources.reader import Sources
 
@@ -183,8 +179,6 @@ def stream_fact_rental(spark: SparkSession, source_dir: str, work: str | None =
         bounds_log.write(batch.agg(F.min("rental_date").alias("lo"), F.max("rental_date").alias("hi")), batch_id)
 
     run_to_end(feed(spark, source_dir, "rental", max_files).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
-    periods = calendar_periods(bounds_log.read().agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    rows = fact.compute(None, payment, inventory, film, bridge, cat, periods, collect_years(periods.select("year")),
-                        versions=log.read().drop("batch_id"))
-    fact.write(rows, whole=True)
+    periods = collect_periods(bounds_log.read().agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+    fact.store(log.read().drop("batch_id"), payment, inventory, film, bridge, cat, periods)
     return fact.read(periods)

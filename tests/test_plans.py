@@ -57,16 +57,16 @@ def test_customer_layout_groups_without_a_shuffle(spark, data_dir):
     assert len(df.inputFiles()) <= 8
 
 
-def test_period_fact_write_spreads_a_year_over_tasks(spark, data_dir, tmp_path):
+def test_period_fact_write_spreads_a_month_over_tasks(spark, data_dir, tmp_path):
     from starloom.plans.refresh import PeriodFact
 
     fact = PeriodFact(spark, str(tmp_path / "fact"))
-    rows = spark.range(4000).select(F.lit(2006).alias("year"), (F.col("id") % 12 + 1).cast("int").alias("month"),
+    rows = spark.range(4000).select(F.lit(2006).alias("year"), F.lit(3).alias("month"),
                                     *[F.col("id").alias(k) for k in ("film_id", "category_id", "customer_id",
                                                                      "staff_id", "store_id", "inventory_id")],
                                     F.lit(1).alias("quantity"), F.lit(1).cast("decimal(10,2)").alias("amount"))
     fact.write(rows, whole=True)
-    assert len([f for f in os.listdir(tmp_path / "fact" / "year=2006") if f.endswith(".parquet")]) > 1
+    assert len([f for f in os.listdir(tmp_path / "fact" / "year=2006" / "month=3") if f.endswith(".parquet")]) > 1
 
 
 def test_date_layout_serves_date_range_reads(spark, data_dir):
