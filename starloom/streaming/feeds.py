@@ -38,7 +38,7 @@ class BatchLog:
 
     Writing a batch overwrites its own folder only, so a batch replayed after a
     restart replaces its first attempt instead of adding to it. Readers see the
-    union of all batches, or those before a given batch.
+    union of all batches, or those before or after a given batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema):
@@ -49,7 +49,11 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def last(self) -> int:
+        """The last batch that holds rows, or -1."""
+        return self.read().agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+
+    def read(self, before: int | None = None, after: int | None = None) -> DataFrame:
         from pyspark.errors import AnalysisException
         from pyspark.sql.types import LongType, StructField, StructType
 
@@ -61,6 +65,8 @@ class BatchLog:
             df = self.spark.createDataFrame([], full)
         if before is not None:
             df = df.filter(F.col("batch_id") < F.lit(before))
+        if after is not None:
+            df = df.filter(F.col("batch_id") > F.lit(after))
         return df
 
 

@@ -26,9 +26,31 @@ def _area(spark: SparkSession, name: str, work: str | None) -> str:
 
 # ---------------------------------------------------------------- current-state rentals
 
-def current_state(log: BatchLog, before: int | None = None) -> DataFrame:
-    """The current rental per rental_id over the logged batches (all, or those before ``before``)."""
-    return latest_rows(log.read(before).drop("batch_id"), ["rental_id"], RENTAL_VERSION_ORDER)
+class CurrentState:
+    """A stored table of current rentals, brought up to date from a log of their versions.
+
+    Each update merges the stored table with the batches logged since and writes the
+    result as the table's next state, under the last batch it holds. A state counts only
+    once it is listed as complete, so an interrupted update is done again from the one before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.states = BatchLog(spark, f"{root}/current", SOURCE_SCHEMAS["rental"])
+        self.complete = BatchLog(spark, f"{root}/complete", StructType.fromDDL("through bigint"))
+
+    def read(self, through: int) -> DataFrame:
+        """The state that holds all batches up to ``through``; empty for -1."""
+        return self.states.read(before=through + 1, after=through - 1).drop("batch_id")
+
+    def update(self, log: BatchLog) -> DataFrame:
+        stored, logged = self.complete.last(), log.last()
+        if logged <= stored:
+            return self.read(stored)
+        versions = self.read(stored).unionByName(log.read(after=stored).drop("batch_id"))
+        self.states.write(latest_rows(versions, ["rental_id"], RENTAL_VERSION_ORDER), logged)
+        self.complete.write(self.spark.range(logged, logged + 1, 1, 1).toDF("through"), logged)
+        return self.read(logged)
 
 
 def stream_current_rentals(spark: SparkSession, source_dir: str, work: str | None = None,
@@ -36,9 +58,10 @@ def stream_current_rentals(spark: SparkSession, source_dir: str, work: str | Non
     """A current-state rental table kept up to date from the rental feed.
 
     Each micro-batch is reduced to its greatest version per rental_id and
-    logged under its batch id; the table is the greatest version over the
-    log. Taking a maximum is order- and batch-independent and idempotent, so
-    arrival order, batch boundaries and replays after a restart change nothing.
+    logged under its batch id; when the stream has ended, the new batches are
+    merged into the stored table. Taking a maximum is order- and batch-independent
+    and idempotent, so arrival order, batch boundaries and replays after a restart
+    change nothing.
     """
     root = _area(spark, "stream_current_rentals", work)
     log = BatchLog(spark, f"{root}/versions", SOURCE_SCHEMAS["rental"])
@@ -47,7 +70,7 @@ def stream_current_rentals(spark: SparkSession, source_dir: str, work: str | Non
         log.write(latest_rows(batch, ["rental_id"], RENTAL_VERSION_ORDER), batch_id)
 
     run_to_end(feed(spark, source_dir, "rental", max_files).writeStream.foreachBatch(merge), f"{root}/_checkpoint")
-    return current_state(log)
+    return CurrentState(spark, root).update(log)
 
 
 # ---------------------------------------------------------------- payments

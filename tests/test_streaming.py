@@ -35,6 +35,26 @@ def test_current_rentals_any_batching(spark, feed_dir, tmp_path):
     assert rows(got, want.columns) == rows(want)
 
 
+def test_stored_current_rentals_take_only_greater_versions_after_a_restart(spark, tmp_path):
+    from tests.helpers import ts
+
+    work, schema = str(tmp_path / "w"), jobs.SOURCE_SCHEMAS["rental"]
+    feeds = [
+        [(1, ts("2005-01-10"), 1, 1, None, 1, ts("2005-01-10")), (2, ts("2005-01-11"), 2, 1, None, 1, ts("2005-03-01"))],
+        [(1, ts("2005-01-10"), 1, 7, None, 1, ts("2005-01-20")), (2, ts("2005-01-11"), 2, 7, None, 1, ts("2005-02-01"))],
+        [(3, ts("2005-01-12"), 3, 3, None, 1, None)],
+        [],
+    ]
+    seen = []
+    for versions in feeds:
+        if versions:
+            spark.createDataFrame(versions, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "rental.parquet"))
+        got = jobs.stream_current_rentals(spark, str(tmp_path), work=work)
+        seen.append({r.rental_id: r.customer_id for r in got.collect()})
+        assert all("/w/current/batch_id=" in file for file in got.inputFiles())
+    assert seen == [{1: 1, 2: 1}, {1: 7, 2: 1}, {1: 7, 2: 1, 3: 3}, {1: 7, 2: 1, 3: 3}]
+
+
 def test_payment_dedup_across_batches(spark, feed_dir, tmp_path):
     got = jobs.stream_payment_dedup(spark, feed_dir, work=str(tmp_path / "w"), max_files=1)
     want = distinct_payments(spark.read.parquet(f"{feed_dir}/payment.parquet"))
