@@ -6,8 +6,8 @@ sum over all its segmentations of the product of their pieces' probabilities, co
 a forward recursion; a text's is the product over its words, so whole texts are scored.
 
 The model is fitted on a sample of whole labelled texts, about ``SAMPLE`` for each
-language, of the ``MOST_LANGUAGES`` languages with the most labelled texts. Prediction
-sees nothing but the text. NULL texts and texts without a letter get the language ``und``
+language. Every labelled language is learned; training and scoring take ``LANGUAGE_BLOCK``
+languages at a time, which bounds the working memory and changes no result. Prediction sees nothing but the text. NULL texts and texts without a letter get the language ``und``
 with score 0; with no labelled text at all, so does every row.
 """
 
@@ -26,7 +26,7 @@ from starloom.llm.pieces import PieceTable, by_length, default_model_path, load_
 from starloom.llm.text import fold_of, read_table
 
 SAMPLE = 1_000
-MOST_LANGUAGES = 200
+LANGUAGE_BLOCK = 50
 LONGEST_PIECE = 8
 WORD_PART = 24
 FLOOR = 1e-9
@@ -114,12 +114,11 @@ def expected_pieces(table: PieceTable, share: np.ndarray, words: list[str], time
 def fit(labelled: DataFrame, vocabulary: list[str], sample: int = SAMPLE, rounds: int = 4) -> LanguageModel:
     """Learn from ``labelled`` (text, lang). Tasks count words and expected pieces; the driver gets sums for each piece."""
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     pieces = sorted({p for p in vocabulary if len(p) <= LONGEST_PIECE})
-    share = np.full((len(pieces) + 1, max(1, len(languages))), 1 / (len(pieces) + 1))
     if not languages:
-        return LanguageModel([], pieces, share, np.zeros(1))
+        return LanguageModel([], pieces, np.full((len(pieces) + 1, 1), 1 / (len(pieces) + 1)), np.zeros(1))
     spark = labelled.sparkSession
     rates = spark.createDataFrame([(x, i, min(1.0, sample / sizes[x])) for i, x in enumerate(languages)], "lang string, at int, rate double")
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("rate") * 1_000_000
@@ -135,22 +134,29 @@ def fit(labelled: DataFrame, vocabulary: list[str], sample: int = SAMPLE, rounds
         known.join(F.broadcast(rates), "lang").where(drawn).select("at", "text")
         .mapInArrow(count_words, "at int, word string, n long").groupBy("at", "word").agg(F.sum("n").alias("n")).cache()
     )
-    many = len(languages)
-    for _ in range(rounds):
-
-        def count_pieces(batches, share=share):
-            table, total = PieceTable(pieces), np.zeros_like(share)
-            for batch in batches:
-                times = np.zeros((batch.num_rows, many))
-                times[np.arange(batch.num_rows), batch.column("at").to_numpy()] = batch.column("n").to_numpy()
-                total += expected_pieces(table, share, batch.column("word").to_pylist(), times)
-            piece, at = np.nonzero(total)
-            yield pa.record_batch([pa.array(piece), pa.array(at), pa.array(total[piece, at])], names=["piece", "at", "n"])
-
-        summed = words.mapInArrow(count_pieces, "piece long, at long, n double").groupBy("piece", "at").agg(F.sum("n").alias("n")).toArrow()
-        total = np.zeros_like(share)
-        total[summed["piece"].to_numpy(), summed["at"].to_numpy()] = summed["n"].to_numpy()
-        share = (total + 0.01) / (total + 0.01).sum(0)
+
+    def learn(first: int, many: int) -> np.ndarray:
+        """Piece probabilities of ``many`` languages from the ``first``; each language depends on its own words only."""
+        own = words.where(F.col("at").between(first, first + many - 1)).withColumn("at", F.col("at") - first)
+        share = np.full((len(pieces) + 1, many), 1 / (len(pieces) + 1))
+        for _ in range(rounds):
+
+            def count_pieces(batches, share=share):
+                table, total = PieceTable(pieces), np.zeros_like(share)
+                for batch in batches:
+                    times = np.zeros((batch.num_rows, many))
+                    times[np.arange(batch.num_rows), batch.column("at").to_numpy()] = batch.column("n").to_numpy()
+                    total += expected_pieces(table, share, batch.column("word").to_pylist(), times)
+                piece, at = np.nonzero(total)
+                yield pa.record_batch([pa.array(piece), pa.array(at), pa.array(total[piece, at])], names=["piece", "at", "n"])
+
+            summed = own.mapInArrow(count_pieces, "piece long, at long, n double").groupBy("piece", "at").agg(F.sum("n").alias("n")).toArrow()
+            total = np.zeros_like(share)
+            total[summed["piece"].to_numpy(), summed["at"].to_numpy()] = summed["n"].to_numpy()
+            share = (total + 0.01) / (total + 0.01).sum(0)
+        return share
+
+    share = np.hstack([learn(at, min(LANGUAGE_BLOCK, len(languages) - at)) for at in range(0, len(languages), LANGUAGE_BLOCK)])
     words.unpersist()
     prior = np.log(np.array([sizes[x] for x in languages]) / sum(sizes.values()))
     return LanguageModel(languages, pieces, np.maximum(share, FLOOR), prior)
@@ -177,8 +183,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
                 codes.append(np.fromiter((position.setdefault(w, len(position)) for w in words), np.int64, len(words)))
                 if len(position) < 100_000 and i < len(texts):
                     continue
-                scores = word_scores(table, share, list(position)) if position else np.zeros((1, max(many, 1)))
-                total = np.stack([scores[c].sum(0) for c in codes]) + prior
+                total = np.tile(prior, (len(codes), 1))
+                for at in range(0, many if position else 0, LANGUAGE_BLOCK):
+                    block = slice(at, at + LANGUAGE_BLOCK)
+                    scores = word_scores(table, share[:, block], list(position))
+                    total[:, block] += np.stack([scores[c].sum(0) for c in codes])
                 best = total.argmax(1)
                 sure = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
                 some = np.array([len(c) > 0 for c in codes])
