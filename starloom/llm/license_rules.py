@@ -1,7 +1,8 @@
 """Signature rules for licence mentions, built from a table of licences and a few wordings.
 
 Patterns run on words that are lower-cased and joined by single spaces, so that "CC BY-NC
-4.0" reads "cc by nc 4 0". A licence's rules are tried only where its keyword occurs.
+4.0" reads "cc by nc 4 0". A licence's rules are tried only where its keyword occurs, so
+every match of its patterns must contain the keyword.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from dataclasses import dataclass
 #: label, keyword, name as a pattern, versions
 LICENCES = [
     ("apache", "apache", "apache(?: software)?", ("2 0", "1 1", "1 0")),
-    ("mit", "mit licen", "mit", ()),
+    ("mit", "mit", "mit", ()),
     ("mit-0", "mit no attribution", "mit no attribution", ()),
     ("bsd", "bsd", "(?:(?:new|modified|simplified|original) )?bsd", ("0 clause", "1 clause", "2 clause", "3 clause", "4 clause")),
-    ("gpl", "general public licen", "(?:gnu )?general public", ("1", "2", "3")),
+    ("gpl", "general public", "(?:gnu )?general public", ("1", "2", "3")),
     ("gpl", "gpl", "(?:gnu )?gpl", ("1", "2", "3", "2 0", "3 0")),
     ("lgpl", "lesser general public", "(?:gnu )?lesser general public", ("2 1", "3")),
     ("lgpl", "lgpl", "(?:gnu )?lgpl", ("2 1", "3", "3 0")),
@@ -25,19 +26,19 @@ LICENCES = [
     ("epl", "eclipse public", "eclipse public", ("1 0", "2 0")),
     ("eupl", "european union public", "european union public", ("1 0", "1 1", "1 2")),
     ("cddl", "common development and distribution", "common development and distribution", ("1 0", "1 1")),
-    ("cpl", "common public licen", "common public", ("1 0",)),
-    ("artistic", "artistic licen", "(?:perl )?artistic", ("1 0", "2 0")),
+    ("cpl", "common public", "common public", ("1 0",)),
+    ("artistic", "artistic", "(?:perl )?artistic", ("1 0", "2 0")),
     ("zlib", "zlib", "zlib(?: libpng)?", ()),
-    ("isc", "isc licen", "isc", ()),
+    ("isc", "isc", "isc", ()),
     ("boost", "boost software", "boost software", ("1 0",)),
     ("unlicense", "unlicense", "unlicense", ()),
     ("wtfpl", "wtfpl", "wtfpl", ("1", "2")),
-    ("ofl", "open font licen", "(?:sil )?open font", ("1 0", "1 1")),
-    ("odbl", "open database licen", "open database", ("1 0",)),
+    ("ofl", "open font", "(?:sil )?open font", ("1 0", "1 1")),
+    ("odbl", "open database", "open database", ("1 0",)),
     ("openssl", "openssl", "openssl", ()),
-    ("php", "php licen", "php", ("3 0", "3 01")),
+    ("php", "php", "php", ("3 0", "3 01")),
     ("python", "python software foundation", "python software foundation", ("2",)),
-    ("postgresql", "postgresql licen", "postgresql", ()),
+    ("postgresql", "postgresql", "postgresql", ()),
     ("ms-pl", "microsoft public", "microsoft public", ()),
     ("cc0", "cc0", "(?:creative commons )?cc0", ("1 0",)),
     ("cc-by-nc-sa", "nc sa", "cc by nc sa", ("2 0", "2 5", "3 0", "4 0")),
@@ -58,8 +59,12 @@ NOTICES = [
     ("copyright", "copyright", "copyright(?: c)?(?: [0-9]{4})+"),
 ]
 
-GRANT = "(?:licen[cs]ed|released|distributed|available|published|provided|covered) (?:under|by)(?: the)?(?: terms of)?(?: the)?"
+GRANTED = "(?:licen[cs]ed|released|distributed|available|published|provided|covered)"
+TERMS = "(?: the)?(?: terms of)?(?: the)?"
+GRANT = f"{GRANTED} (?:under|by){TERMS}"
 WORD = " licen[cs]e(?: agreement)?"
+#: also names of those who make software: "provided by MIT" grants no licence, "provided under MIT" does
+MAKERS = {"mit", "isc", "php", "postgresql"}
 
 
 @dataclass(frozen=True)
@@ -77,12 +82,13 @@ def rules() -> list[Rule]:
     """Each licence granted, tagged and mentioned, with each version and without."""
     made = [Rule(label, keyword, pattern, 5, 0.9) for label, keyword, pattern in NOTICES]
     for label, keyword, name, versions in LICENCES:
+        granted = f"(?:{GRANT} {name}{WORD}|{GRANTED} under{TERMS} {name})" if label in MAKERS else f"{GRANT} {name}(?:{WORD})?"
         for version in (*versions, ""):
             own = f"{label}-{version.replace(' clause', '-clause').replace(' ', '.')}" if version else label
             number = f"(?:(?: version| v)? | v){version}" if version else ""
             better = 2 if version else 0
             made += [
-                Rule(own, keyword, f"{GRANT} {name}(?:{WORD})?{number}", 5 + better, 1.0),
+                Rule(own, keyword, f"{granted}{number}", 5 + better, 1.0),
                 Rule(own, keyword, f"spdx licen[cs]e identifier {name}(?: {version})?" if version else f"spdx licen[cs]e identifier {name}", 4 + better, 1.0),
                 Rule(own, keyword, f"{name}{WORD}{number}", 2 + better, 0.7),
             ]

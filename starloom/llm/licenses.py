@@ -2,7 +2,7 @@
 
 Words are ``[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+`` after lower-casing. Three base phrases (cc by,
 general public license, all rights reserved) are counted wherever their words stand in a
-row. Where a text holds a licence's keyword, that licence's rules run too; a match that lies
+row. Where a text holds a licence's keyword as whole words, that licence's rules run too; a match that lies
 within a match of higher priority, or within a longer one of the same, is dropped.
 
 Everything is column expressions on one row, with no shuffle. NULL and empty texts have no
@@ -23,7 +23,6 @@ from starloom.llm.text import read_table
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 BASE_PATTERN = f"(?<![^ ])(?:{'|'.join(BASE)})(?![^ ])"
-ANY_SIGN = "licen[cs]e|reserved|copyright|public domain|permission|redistribution|cc by|cc0|gpl|spdx"
 
 
 def plain_words(text: Column) -> Column:
@@ -45,7 +44,9 @@ def rule_table(signatures: list[Rule]) -> Column:
 
 def detections(words: Column, signatures: list[Rule]) -> Column:
     """(start, end, label, priority, sure) of the matches that no better match contains."""
-    tried = F.flatten(F.transform(F.filter(rule_table(signatures), lambda k: F.contains(words, k["keyword"])), lambda k: k["rules"]))
+    whole = lambda x: F.concat(F.lit(" "), x, F.lit(" "))
+    holds = lambda k: F.contains(words, k["keyword"]) & F.contains(whole(words), whole(k["keyword"]))
+    tried = F.flatten(F.transform(F.filter(rule_table(signatures), holds), lambda k: k["rules"]))
 
     def matches(rule: Column) -> Column:
         found = match_positions(words, rule["pattern"])
@@ -71,12 +72,11 @@ def scan(docs: DataFrame, signatures: list[Rule] | None = None) -> DataFrame:
     at least 0.5 with a base phrase. Input columns of these names are replaced.
     """
     words, parts = F.col("_words"), F.col("_parts")
-    none = F.array().cast("array<struct<start:int,end:int,label:string,priority:int,sure:double>>")
     found = docs.withColumn("_words", plain_words(F.col("text")))
     found = found.withColumns({
         "_parts": F.when(words.rlike(BASE_PATTERN), F.split(words, BASE_PATTERN, -1)),
         "_last": F.when(words.rlike(BASE_PATTERN), F.element_at(F.regexp_extract_all(words, F.lit(BASE_PATTERN), F.lit(0)), -1)),
-        "_all": F.when(words.rlike(ANY_SIGN), detections(words, signatures or rules())).otherwise(none),
+        "_all": detections(words, signatures or rules()),
         "n_words": F.when(words == "", 0).otherwise(spaces(words) + 1).cast("long"),
     })
     named = [F.when(F.concat(F.lit(" "), words, F.lit(" ")).contains(f" {phrase} "), F.lit(label)) for phrase, label in BASE.items()]
