@@ -7,7 +7,8 @@ one of ordinary identifiers; it is a secret (``random``) if it has letters and d
 least ``LEAST_RATIO`` for each pair of neighbouring characters, and no pattern found it.
 
 The models are trained on labelled samples. ``labelled_strings`` takes them from about
-``SAMPLE`` texts; scans cover every text whole. Everything is column expressions.
+``SAMPLE`` texts, with random keys over every usual key alphabet added, since most of what
+patterns find is hexadecimal; scans cover every text whole. Everything is column expressions.
 NULL and empty texts hold no secret; repeated rows are scanned one by one.
 """
 
@@ -22,7 +23,7 @@ from starloom.llm.spans import match_positions
 from starloom.llm.text import read_table
 
 SAMPLE = 20_000
-LEAST_RATIO = 0.7
+LEAST_RATIO = 1.0
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MASK = "[SECRET]"
 
@@ -31,6 +32,17 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
 KEY_LIKE = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"\b[A-Za-z_]{8,}\b"
+FIVE_WORDS = r"\b[A-Za-z]+(?:[^A-Za-z0-9]+[A-Za-z]+){4}\b"
+LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+KEY_ALPHABETS = [
+    LETTERS.upper() + LETTERS + DIGITS + "+/",
+    LETTERS.upper() + LETTERS + DIGITS + "-_",
+    LETTERS.upper() + LETTERS + DIGITS,
+    LETTERS.upper() + DIGITS,
+    LETTERS + DIGITS,
+    LETTERS.upper() + "234567",
+]
+KEYS_EACH = 2_000
 
 #: kind, pattern, group with the secret itself, its least length; in the order of equal starts
 PATTERNS = [("assign", ASSIGNED, 2, 12), ("access", ACCESS_KEY, 0, 18), ("hex", HEXADECIMAL, 0, 16)]
@@ -43,15 +55,37 @@ def found_by(text: Column, kind: str, rank: int, pattern: str, group: int, least
     return F.when(text.rlike(pattern), full).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>"))
 
 
+def random_keys(spark: SparkSession, each: int = KEYS_EACH, length: int = 32, seed: int = 0) -> DataFrame:
+    """(string): ``each`` random keys over each of KEY_ALPHABETS, the same for the same seed."""
+    alphabet = F.get(F.array(*map(F.lit, KEY_ALPHABETS)), (F.col("id") % len(KEY_ALPHABETS)).cast("int"))
+    drawn = lambda i: F.pmod(F.xxhash64("id", i, F.lit(seed)), F.length(alphabet)).cast("int")
+    letters = F.transform(F.sequence(F.lit(1), F.lit(length)), lambda i: F.substring(alphabet, drawn(i) + 1, F.lit(1)))
+    return spark.range(each * len(KEY_ALPHABETS)).select(F.array_join(letters, "").alias("string"))
+
+
+def joined_words(text: Column, one_in: int = 20) -> Column:
+    """Names and paths such as ``river_7_stone_window``, made of a number and five words in a row; of one passage in ``one_in``."""
+
+    def name(passage: Column) -> Column:
+        drawn = lambda i, n: F.pmod(F.xxhash64(passage, F.lit(i)), F.lit(n))
+        mark = F.get(F.array(*map(F.lit, ("_", "-", "/", ""))), drawn(0, 4).cast("int"))
+        number = F.when(drawn(1, 2) == 0, drawn(2, 100)).otherwise(drawn(2, 2_100)).cast("string")
+        within = F.regexp_replace(passage, F.lit("^([A-Za-z]+)"), F.concat(F.lit("$1 "), number))
+        return F.regexp_replace(F.when(drawn(3, 2) == 0, within).otherwise(F.concat(passage, F.lit(" "), number)), F.lit("[^A-Za-z0-9]+"), mark)
+
+    passages = F.regexp_extract_all(text, F.lit(FIVE_WORDS), F.lit(0))
+    return F.transform(F.filter(passages, lambda x: F.pmod(F.xxhash64(x), F.lit(one_in)) == 0), name)
+
+
 def labelled_strings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """(string, random): secrets that patterns find, and ordinary identifiers, of about ``sample`` texts."""
+    """(string, random): random keys and the secrets that patterns find, and ordinary identifiers, of about ``sample`` texts."""
     text = F.col("text").cast("string")
     rate = min(1.0, sample / max(1, docs.count()))
     drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(rate * 1_000_000)).select(text.alias("text")).where("text IS NOT NULL")
     secret = F.concat(*(found_by(F.col("text"), kind, i, *rest) for i, (kind, *rest) in enumerate(PATTERNS)))
     return drawn.select(F.explode(F.transform(secret, lambda x: x["value"])).alias("string"), F.lit(True).alias("random")).union(
-        drawn.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))), F.lit(False))
-    )
+        drawn.select(F.explode(F.concat(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)), joined_words(F.col("text")))), F.lit(False))
+    ).union(random_keys(docs.sparkSession).select("string", F.lit(True)))
 
 
 def symbol(character: Column) -> Column:
@@ -69,10 +103,13 @@ def pair_codes(string: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random over ordinary, from ``samples`` (string, random)."""
     size = len(ALPHABET) + 1
-    pairs = samples.where(F.length("string") > 1).select("random", F.explode(pair_codes(F.col("string"))).alias("pair"))
+    strings = samples.where(F.length("string") > 1).groupBy("random", "string").agg(F.count("*").alias("n"))
+    neighbours = F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring("string", i, F.lit(2)))
+    distinct = strings.select("random", "n", F.explode(neighbours).alias("two")).groupBy("random", "two").agg(F.sum("n").alias("n"))
+    pairs = distinct.select("random", "n", F.get(pair_codes(F.col("two")), F.lit(0)).alias("pair"))
     counts = {True: [0] * size**2, False: [0] * size**2}
-    for row in pairs.groupBy("random", "pair").count().collect():
-        counts[row["random"]][row["pair"]] = row["count"]
+    for row in pairs.groupBy("random", "pair").agg(F.sum("n").alias("n")).collect():
+        counts[row["random"]][row["pair"]] = row["n"]
 
     def logs(seen: list[int]) -> list[float]:
         """log P(next | character), drawn towards the next character's own share where pairs are rare."""
