@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,19 +70,19 @@ def lattice(table: PieceTable, letters: np.ndarray):
                 yield begin, end, found
 
 
-def forward(table: PieceTable, share: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, list]:
-    """Probability of each prefix (position, part, language), and the lattice's edges."""
+def forward(table: PieceTable, share: np.ndarray, letters: np.ndarray, edges: list | None = None) -> np.ndarray:
+    """Probability of each prefix (position, part, language). The lattice's edges are added to ``edges``, which training needs."""
     n, length = letters.shape
     alpha = np.zeros((length + 1, n, share.shape[1]))
     alpha[0] = 1
-    edges = []
     none = np.zeros(share.shape[1])
     spans = np.vstack([share[:-1], none])  # -1 finds the last row
     for begin, end, found in lattice(table, letters):
         weight = share[found] if end == begin + 1 else spans[found]
         alpha[end] += alpha[begin] * weight
-        edges.append((begin, end, found, weight))
-    return alpha, edges
+        if edges is not None:
+            edges.append((begin, end, found, weight))
+    return alpha
 
 
 def word_scores(table: PieceTable, share: np.ndarray, words: list[str]) -> np.ndarray:
@@ -89,7 +90,7 @@ def word_scores(table: PieceTable, share: np.ndarray, words: list[str]) -> np.nd
     parts, many = word_parts(words)
     out = np.zeros((len(parts), share.shape[1]))
     for own, letters in by_length(parts):
-        out[own] = np.log(forward(table, share, letters)[0][-1])
+        out[own] = np.log(forward(table, share, letters)[-1])
     return np.add.reduceat(out, np.cumsum(many) - many)
 
 
@@ -99,7 +100,8 @@ def expected_pieces(table: PieceTable, share: np.ndarray, words: list[str], time
     times = np.repeat(times, many, axis=0)
     out = np.zeros_like(share)
     for own, letters in by_length(parts):
-        alpha, edges = forward(table, share, letters)
+        edges = []
+        alpha = forward(table, share, letters, edges)
         beta = np.zeros_like(alpha)
         beta[-1] = times[own] / alpha[-1]
         for begin, end, found, weight in reversed(edges):
@@ -162,21 +164,25 @@ def fit(labelled: DataFrame, vocabulary: list[str], sample: int = SAMPLE, rounds
     return LanguageModel(languages, pieces, np.maximum(share, FLOOR), prior)
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None, place: tuple[str, ...] = ("text",)) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language given the text.
 
     ``keep`` names the input columns to return (default: all). An input column named
-    lang_pred or score is replaced by the result.
+    lang_pred or score is replaced by the result. ``place`` is the path to the text, which
+    may lie in a struct; a text that is kept goes to the tasks once.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score")]
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("string").alias("text"))
+    held = place[0] in keep
+    apart = [] if held else [F.col(".".join(f"`{name}`" for name in place)).cast("string").alias("text")]
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), *apart)
     sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.pieces, model.share, model.prior))
 
     def run(batches):
         languages, pieces, share, prior = sent.value
         table, many = PieceTable(pieces), len(languages)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            column = reduce(lambda column, name: column.field(name), place, batch.column("row")) if held else batch.column("text")
+            texts = column.cast("string").to_pylist()
             first, position, codes = 0, {}, []
             for i, text in enumerate(texts, 1):
                 words = words_of(text) if many and text and any(map(str.isalpha, text)) else []

@@ -115,7 +115,10 @@ def subtree_links(members: DataFrame, distance: int, bounds: list[int]) -> DataF
     """
 
     def run(batches):
-        held = pa.Table.from_batches(list(batches))
+        batches = list(batches)
+        if not batches:
+            return
+        held = pa.Table.from_batches(batches)
         blocks, prints = held["block"].to_numpy(), held["fingerprint"].to_numpy().view(np.uint64)
         for block in np.unique(blocks):
             begin, end = bounds[block], bounds[block + 1]
