@@ -18,10 +18,10 @@ from starloom.session import new_work_dir
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter; where a document has no language, enter the one found."""
     model = language_id.fit(docs, [piece for piece, _, _ in load_pieces(default_model_path())])
-    packed = docs.select(F.struct("*").alias("document"), F.col("text").alias("text"))
+    packed = docs.select(F.struct("*").alias("document"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(packed, model, ["document"]).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    found = language_id.identify(packed, model, ["document"], ("document", "text")).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.select(*(F.coalesce("document.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns))
 
 
