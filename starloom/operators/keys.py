@@ -43,21 +43,50 @@ def max_key(stored: DataFrame, key: str) -> int:
     return int(stored.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).first()[0])
 
 
+def in_ordered_parts(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order_by``, with the partition's number as ``_part``.
+
+    The rows are checkpointed (reliably, to the cluster's checkpoint folder), so
+    that the sampled range boundaries and row positions stay fixed if a task is
+    re-run.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frozen = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
+    return frozen.withColumn("_part", F.spark_partition_id())
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], value: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``value`` over the key's rows up to and including this one.
+
+    ``order_by`` must order a key's rows completely. A key's rows may fill many
+    tasks: each range partition sums its own, and a key that continues from
+    earlier partitions starts from their total. At most one key continues into
+    a partition, so those totals are broadcast. NULL keys form one group.
+    """
+    placed = in_ordered_parts(df, [*(F.col(k).asc_nulls_first() for k in keys), *order_by])
+    within = Window.partitionBy("_part", *keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_part", *keys).agg(F.sum(value).alias("_sum")).withColumn("_before", F.sum("_sum").over(earlier))
+    carried = F.broadcast(sums.filter(F.col("_before").isNotNull()).select(
+        F.col("_part").alias("_at"), *(F.col(k).alias(f"_key_{k}") for k in keys), "_before"))
+    same = F.col("_part") == F.col("_at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    summed = placed.withColumn("_own", F.sum(value).over(within)).join(carried, same, "left")
+    return summed.withColumn(name, F.col("_own") + F.coalesce("_before", F.lit(0))).select(*df.columns, name)
+
+
 def number_rows(df: DataFrame, order_by: Sequence[Column], key: str, start: int | Column) -> DataFrame:
     """Consecutive keys ``start+1 ..`` in ``order_by`` order, without gaps, at any size.
 
     A global ``row_number`` would pull every row into one task, and
     ``monotonically_increasing_id`` alone leaves gaps. Instead the rows are
-    range-partitioned on the order, sorted within partitions and checkpointed
-    (reliably, to the cluster's checkpoint folder) so that the sampled range
-    boundaries and row positions stay fixed if a task is re-run. Each row's
-    position in its partition plus the row count of all earlier partitions is
-    its rank. Only one row per partition ever reaches the single-task window.
+    put in ordered parts, and each row's position in its part plus the row count
+    of all earlier parts is its rank. Only one row per partition ever reaches
+    the single-task window.
     """
-    checkpoint_root(df.sparkSession)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frozen = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
-    placed = frozen.withColumn("_part", F.spark_partition_id()).withColumn(
+    placed = in_ordered_parts(df, order_by).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

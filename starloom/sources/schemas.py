@@ -1,4 +1,4 @@
-"""Declared schemas of the ten operational source tables.
+"""Declared schemas of the operational source tables.
 
 Every column is nullable so that dirty input can be read and reported on;
 the loads decide what a bad row is.
@@ -32,4 +32,12 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "actor": schema(("actor_id", LONG), ("first_name", STRING), ("last_name", STRING), ("last_update", TS)),
 }
 
+# The feeds that the loads read and the audits check.
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
+
+# Lists that only reports join; the loads neither read nor check them.
+SOURCE_SCHEMAS |= {
+    "city": schema(("city_id", LONG), ("city", STRING), ("country_id", LONG), ("last_update", TS)),
+    "country": schema(("country_id", LONG), ("country", STRING), ("last_update", TS)),
+    "language": schema(("language_id", LONG), ("name", STRING), ("last_update", TS)),
+}

@@ -1,5 +1,8 @@
 import datetime
 import decimal
+from pathlib import Path
+
+from starloom.sources.schemas import SOURCE_SCHEMAS
 
 
 def norm(v):
@@ -21,3 +24,16 @@ def rows(df_or_rows, columns=None):
 
 def ts(text):
     return datetime.datetime.fromisoformat(text)
+
+
+def files(folder):
+    """The data files under a folder and when each was written."""
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
+def write_sources(spark, folder, **tables):
+    """All source tables, with the given rows (dicts, missing columns NULL) and otherwise empty."""
+    for name, schema in SOURCE_SCHEMAS.items():
+        given = tables.get(name, [])
+        full = [tuple(row.get(f.name) for f in schema.fields) for row in given]
+        spark.createDataFrame(full, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")

@@ -1,27 +1,14 @@
 """Reports read the stored fact; a refresh rewrites only what changed rows touch."""
 
 import os
-from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from starloom.plans import loads, reports
 from starloom.plans.model import FACT_RENTAL, LOAD_REPORT, LOAD_STOPS
 from starloom.plans.refresh import refresh_fact_changed_periods
-from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.sources.tables import Warehouse
-from tests.helpers import rows, ts
-
-
-def files(folder):
-    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
-
-
-def write_sources(spark, folder, **tables):
-    for name, schema in SOURCE_SCHEMAS.items():
-        given = tables.get(name, [])
-        full = [tuple(row.get(f.name) for f in schema.fields) for row in given]
-        spark.createDataFrame(full, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+from tests.helpers import files, rows, ts, write_sources
 
 
 def test_a_report_leaves_the_stored_fact_as_it_is(spark, data_dir, tmp_path):
