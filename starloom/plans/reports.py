@@ -15,6 +15,7 @@ from starloom.functions.columns import with_period
 from starloom.operators.aggregates import payment_totals
 from starloom.operators.versions import current_rentals_where, distinct_bridge, distinct_payments
 from starloom.plans.context import Run
+from starloom.plans.layouts import current_rentals_of, rentals_dated
 from starloom.plans.loads import stored_fact
 
 MONEY = "decimal(20,2)"
@@ -298,15 +299,15 @@ def renter_address_keys(spark: SparkSession, source_dir: str, warehouse: str | N
     return texts.join(keys, "text", "left").select("customer_id", F.col("address_key").cast("int"))
 
 
-def customer_rental_history(spark: SparkSession, source_dir: str, customer: int = 1) -> DataFrame:
+def customer_rental_history(spark: SparkSession, source_dir: str, customer: int = 1,
+                            warehouse: str | None = None) -> DataFrame:
     """One customer's current rentals with the film of the item and what was paid.
 
-    Only the versions of rentals the customer ever appears on are reduced, and
-    only their payments summed, so on a customer-clustered layout the read
-    touches one bucket's worth.
+    The rentals come from the warehouse's layout by customer, of which one bucket
+    is read, and only their payments are summed.
     """
-    run = Run.start(spark, source_dir, "customer_rental_history")
-    cur = current_rentals_where(run.src.rental, F.col("customer_id") == F.lit(customer))
+    run = Run.start(spark, source_dir, "customer_rental_history", warehouse)
+    cur = current_rentals_of(run, customer)
     ids = cur.select("rental_id")
     cur = cur.join(run.src.read("inventory", ["inventory_id", "film_id"]), "inventory_id", "left")
     # only those rentals' payments are deduplicated and summed (copies of a payment share its rental_id)
@@ -322,11 +323,10 @@ WINDOW_UNTIL = "2008-01-01 00:00:00"
 
 
 def rentals_in_date_window(spark: SparkSession, source_dir: str, start: str = WINDOW_FROM,
-                           until: str = WINDOW_UNTIL) -> DataFrame:
-    """Rental rows (as stored) dated in the half-open window [start, until); the filter reaches the scan."""
-    run = Run.start(spark, source_dir, "rentals_in_date_window")
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
-    return run.src.rental.filter((F.col("rental_date") >= lo) & (F.col("rental_date") < hi))
+                           until: str = WINDOW_UNTIL, warehouse: str | None = None) -> DataFrame:
+    """Rental rows (as stored) dated in the half-open window [start, until), from the warehouse's layout by date."""
+    run = Run.start(spark, source_dir, "rentals_in_date_window", warehouse)
+    return rentals_dated(run, F.lit(start).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz"))
 
 
 def category_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from starloom.operators.versions import current_rentals
 from starloom.plans import reports
 from starloom.plans.context import Run
 from starloom.plans.warehouse import build_fact
+from tests.helpers import files, rows
 
 
 def plan_text(df):
@@ -80,3 +81,44 @@ def test_date_layout_serves_date_range_reads(spark, data_dir):
     spans = sorted((r["lo"], r["hi"]) for r in df.groupBy(F.input_file_name()).agg(
         F.min("rental_date").alias("lo"), F.max("rental_date").alias("hi")).collect() if r["lo"] is not None)
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_date_window_opens_only_its_months(spark, data_dir, tmp_path):
+    source, wh = os.path.join(data_dir, "sf0.001"), str(tmp_path / "wh")
+    read = lambda *window: reports.rentals_in_date_window(spark, source, *window, warehouse=wh)
+    december = read()
+    before = files(wh)
+    scanned = re.search(r"PartitionFilters: \[([^\n]*)\], PushedFilters", plan_text(december)).group(1)
+    assert "stored_month" in scanned
+    spring = read("2005-03-10 00:00:00", "2005-05-02 12:00:00")
+    assert opened(spring) == {f"stored_month=2005-0{m}-01" for m in (3, 4, 5)}
+    assert opened(december) <= {"stored_month=2007-12-01", "stored_month=2008-01-01"}
+    raw = spark.read.parquet(f"{source}/rental.parquet").filter("rental_date >= '2005-03-10' AND rental_date < '2005-05-02 12:00:00'")
+    assert rows(spring) == rows(raw) and files(wh) == before
+
+
+def opened(df):
+    """The folders of the files that a query's tasks read."""
+    return {r[0].split("/")[-2] for r in df.select(F.input_file_name()).distinct().collect()}
+
+
+def test_customer_history_reads_one_bucket(spark, data_dir, tmp_path):
+    from starloom.plans.layouts import current_rentals_of
+
+    source = os.path.join(data_dir, "sf0.001")
+    run = Run.start(spark, source, "plan", str(tmp_path / "wh"))
+    expected = rows(run.current_rentals().filter("customer_id = 5"))
+    of_five = current_rentals_of(run, 5, buckets=4)
+    assert rows(of_five) == expected != []
+    before = files(run.wh.root)
+    table = re.search(r"current_rental_by_customer_4_\w+", plan_text(of_five)).group()
+    spark.sql(f"DROP TABLE {table}")  # as in a session whose catalog does not know the warehouse yet
+    own = {r[0].rsplit("/", 1)[-1] for r in current_rentals_of(run, 5, buckets=4).select(F.input_file_name()).distinct().collect()}
+    bucket = {re.search(r"_(\d{5})\.c000", name).group(1) for name in own}
+    assert len(bucket) == 1 and files(run.wh.root) == before
+    others = [path for path in before if f"_{min(bucket)}.c000" not in path]
+    for path in others:  # damaged for this test: opening any other bucket would fail
+        with open(path, "wb") as file:
+            file.write(b"not a table")
+    spark.catalog.refreshTable(table)
+    assert others and rows(current_rentals_of(run, 5, buckets=4)) == expected
