@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.columns import cut
-from starloom.operators.versions import RENTAL_VERSION_ORDER, distinct_payments, latest_rows
+from starloom.operators.versions import RENTAL_VERSION_ORDER, latest_rows
 from starloom.plans.model import DIM_CUSTOMER, DIM_TIME
 from starloom.plans.warehouse import load_time
 from starloom.session import new_work_dir
@@ -166,42 +166,3 @@ def stream_dim_time(spark: SparkSession, source_dir: str, work: str | None = Non
 
     run_to_end(feed(spark, source_dir, "rental", max_files).writeStream.foreachBatch(grow), f"{root}/_checkpoint")
     return wh.read(DIM_TIME)
-
-
-__all__ = ["stream_current_rentals", "stream_payment_dedup", "stream_monthly_payments", "stream_dim_customer",
-           "stream_dim_time", "distinct_payments"]
-
-
-# ---------------------------------------------------------------- the fact
-
-def stream_fact_rental(spark: SparkSession, source_dir: str, work: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
-    """The rental fact maintained from the rental feed, by period (year and month).
-
-    Each micro-batch only logs its rentals' greatest versions and its date bounds.
-    When the stream has ended, the fact is computed once from the log and the
-    other sources as they are then, so payments that came since the last run
-    count even if no rental did.
-    """
-    from starloom.plans.model import CATEGORY_LOAD
-    from starloom.plans.refresh import PeriodFact, collect_periods
-    from starloom.plans.warehouse import load_dimension
-    from starloom.sources.reader import Sources
-
-    root = _area(spark, "stream_fact_rental", work)
-    src = Sources(spark, source_dir)
-    wh = Warehouse(spark, f"{root}/warehouse")
-    cat = load_dimension(wh, src.category, CATEGORY_LOAD).table
-    payment, inventory, film, bridge = src.payment, src.inventory, src.film, src.film_category
-    log = BatchLog(spark, f"{root}/versions", SOURCE_SCHEMAS["rental"])
-    bounds_log = BatchLog(spark, f"{root}/bounds", StructType.fromDDL("lo timestamp_ntz, hi timestamp_ntz"))
-    fact = PeriodFact(spark, f"{root}/fact_by_period")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        log.write(latest_rows(batch, ["rental_id"], RENTAL_VERSION_ORDER), batch_id)
-        bounds_log.write(batch.agg(F.min("rental_date").alias("lo"), F.max("rental_date").alias("hi")), batch_id)
-
-    run_to_end(feed(spark, source_dir, "rental", max_files).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
-    periods = collect_periods(bounds_log.read().agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    fact.store(log.read().drop("batch_id"), payment, inventory, film, bridge, cat, periods)
-    return fact.read(periods)
