@@ -9,7 +9,8 @@ least ``LEAST_RATIO`` for each pair of neighbouring characters, and no pattern f
 The models are trained on labelled samples. ``labelled_strings`` takes them from about
 ``SAMPLE`` texts, with random keys over every usual key alphabet added, since most of what
 patterns find is hexadecimal; scans cover every text whole. Everything is column expressions.
-NULL and empty texts hold no secret; repeated rows are scanned one by one.
+NULL and empty texts hold no secret; repeated rows are scanned one by one. Texts are scanned
+whole, in time that grows with their length and number of matches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.spans import match_positions
+from starloom.llm.spans import apart_from, match_positions, replace_spans
 from starloom.llm.text import read_table
 
 SAMPLE = 20_000
@@ -140,28 +141,15 @@ def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
     Input columns of these names are replaced.
     """
     base, more = all_spans(F.coalesce(F.col("text").cast("string"), F.lit("")), ratios)
-    overlaps = lambda x: F.exists("base_spans", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
     found = docs.withColumns({"base_spans": base, "spans": more})
-    return found.withColumn("spans", F.when(F.size("spans") == 0, F.col("base_spans")).otherwise(F.array_sort(F.concat("base_spans", F.filter("spans", lambda x: ~overlaps(x))))))
-
-
-def mask(text: Column, spans: Column) -> Column:
-    """The text with each span, or run of overlapping spans, replaced by ``[SECRET]``."""
-
-    def add(held: Column, span: Column) -> Column:
-        gap = F.substring(text, held["at"] + 1, span["start"] - held["at"])
-        put = F.when(span["start"] >= held["at"], F.concat(held["out"], gap, F.lit(MASK))).otherwise(held["out"])
-        return F.struct(F.greatest(held["at"], span["end"]).alias("at"), put.alias("out"))
-
-    rest = lambda held: F.concat(held["out"], F.substring(text, held["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, rest))
+    return found.withColumn("spans", F.when(F.size("spans") == 0, F.col("base_spans")).otherwise(F.array_sort(F.concat("base_spans", apart_from(F.col("spans"), F.col("base_spans"))))))
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets of ``text`` masked; n_chars, if there, is the new length of the texts that changed."""
     rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text"))
     found = scan(rows, train(labelled_strings(docs)))
-    clean = found.withColumn("masked", mask(F.col("text"), F.col("spans")))
+    clean = found.withColumn("masked", replace_spans(F.col("text"), F.col("spans"), MASK))
     changed = {"text": F.col("masked"), "n_chars": F.when(F.size("spans") > 0, F.length("masked")).otherwise(F.col("document.n_chars")) if "n_chars" in docs.columns else None}
     return clean.select(*(changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(f"document.`{c}`") for c in docs.columns))
 
