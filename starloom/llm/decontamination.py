@@ -27,8 +27,8 @@ from starloom.llm.text import read_table, stored, with_row_id
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 16
-LARGEST_BROADCAST = 1_000_000
+RADIUS = 10  # of 300 items with one to three words changed and a similarity of 0.8 or more, 98 % differ in no more bits
+LARGEST_BROADCAST = 500_000  # rows of at most 64 bytes each
 
 
 def word_array(text: Column) -> Column:
@@ -72,42 +72,55 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def small_or_joined(df: DataFrame, most: int = LARGEST_BROADCAST) -> DataFrame:
-    """A hint to broadcast ``df`` if it has no more than ``most`` rows; else Spark shuffles both sides."""
-    return F.broadcast(df) if df.count() <= most else df
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df``, of a few numbers a row, may be broadcast; else Spark shuffles both sides of a join."""
+    return df.count() <= LARGEST_BROADCAST
 
 
 def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows of ``docs`` (row_id, words) that share shingles with ``items`` (words, n, shingles)."""
+    """Windows of ``docs`` (row_id, words) that share shingles with ``items`` (words, n, shingles).
+
+    Words stay with their document while the items' shingles are few. Otherwise only shingles and
+    positions are shuffled, and the words are fetched for the windows found.
+    """
     signs = items.select("n", "shingles", F.posexplode("shingles").alias("offset", "shingle"))
     signs = signs.select("n", "offset", "shingle", F.get("shingles", F.col("offset") - 1).alias("before")).distinct()
-    sizes = [r[0] for r in items.select(F.least("n", F.lit(SHINGLE))).distinct().collect()]
+    small, sizes = is_small(signs), [r[0] for r in items.select(F.least("n", F.lit(SHINGLE))).distinct().collect()]
     found = []
     for size in sorted(sizes):
-        own = small_or_joined(signs.where(F.least("n", F.lit(SHINGLE)) == size))
-        hashed = docs.withColumn("hashes", shingle_array(F.col("words"), size))
-        # the outer form: for the inner one Spark adds a filter that would compute the hashes once more
-        placed = hashed.select("row_id", "words", "hashes", F.posexplode_outer("hashes").alias("at", "shingle")).join(own, "shingle")
-        begins = placed.where(~F.coalesce(F.get("hashes", F.col("at") - 1) == F.col("before"), F.lit(False)))
-        start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("n")))
-        found.append(begins.select("row_id", "n", start.alias("start"), F.slice("words", start + 1, F.col("n")).alias("window")))
+        own = signs.where(F.least("n", F.lit(SHINGLE)) == size)
+        hashed = docs.withColumns({"hashes": shingle_array(F.col("words"), size), "many": F.size("words")})
+        start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("many") - F.col("n"))).alias("start")
+        window = F.slice("words", F.col("start") + 1, F.col("n")).alias("window")
+        # the outer forms: for the inner ones Spark adds a filter that would compute the hashes once more
+        if small:
+            placed = hashed.select("*", F.posexplode_outer("hashes").alias("at", "shingle")).join(F.broadcast(own), "shingle")
+            begins = placed.where(~F.coalesce(F.get("hashes", F.col("at") - 1) == F.col("before"), F.lit(False)))
+            found.append(begins.select("row_id", "n", start, "words").select("row_id", "n", "start", window))
+        else:
+            lagged = hashed.select("row_id", "many", F.arrays_zip("hashes", F.concat(F.array(F.lit(None).cast("long")), "hashes").alias("last")).alias("pairs"))
+            placed = lagged.select("row_id", "many", F.posexplode_outer("pairs").alias("at", "pair")).select("row_id", "many", "at", F.col("pair.hashes").alias("shingle"), "pair.last")
+            begins = placed.join(own, "shingle").where(~F.coalesce(F.col("last") == F.col("before"), F.lit(False))).select("row_id", "n", start).distinct()
+            found.append(begins.join(docs, "row_id").select("row_id", "n", "start", window))
     return reduce(DataFrame.union, found) if found else docs.select("row_id", F.lit(0).alias("n"), F.lit(0).alias("start"), F.col("words").alias("window")).limit(0)
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """row_id, item_id, first_word and similarity of each item that a row of ``docs`` (row_id, text) contains."""
     items = benchmark.select("item_id", word_array(F.col("text")).alias("words")).where(F.size("words") > 0)
-    items = stored(items.select("item_id", "words", F.size("words").alias("n"), own_shingles(F.col("words")).alias("shingles")), "benchmark-items")
+    items = items.select(F.monotonically_increasing_id().alias("item"), "item_id", "words", F.size("words").alias("n"), own_shingles(F.col("words")).alias("shingles"))
+    items = stored(items, "benchmark-items")
     windows = item_windows(docs.select("row_id", word_array(F.col("text")).alias("words")), items)
     masks = block_masks(radius)
     blocks = lambda sign: F.explode(F.array(*(F.struct(F.lit(i).alias("block"), sign.bitwiseAND(F.lit(m)).alias("value")) for i, m in enumerate(masks)))).alias("x")
-    marked = items.select("item_id", "n", "shingles", fingerprint(F.col("words")).alias("item_sign"))
-    marked = small_or_joined(stored(marked.select("*", blocks(F.col("item_sign"))).select("item_id", "n", "shingles", "item_sign", "x.*"), "benchmark-blocks"))
+    marked = items.select("item", "n", fingerprint(F.col("words")).alias("item_sign"))
+    marked = stored(marked.select("*", blocks(F.col("item_sign"))).select("item", "n", "item_sign", "x.*"), "benchmark-blocks")
+    marked = F.broadcast(marked) if is_small(marked) else marked
     signed = windows.withColumn("sign", fingerprint(F.col("window")))
     near = signed.select("*", blocks(F.col("sign"))).select("row_id", "n", "start", "window", "sign", "x.*").join(marked, ["n", "block", "value"])
     differ = F.col("sign").bitwiseXOR(F.col("item_sign"))
     first_equal = F.coalesce(*(F.when(differ.bitwiseAND(F.lit(m)) == 0, F.lit(i)) for i, m in enumerate(masks)))
-    near = near.where((F.bit_count(differ) <= radius) & (first_equal == F.col("block")))
+    near = near.where((F.bit_count(differ) <= radius) & (first_equal == F.col("block"))).join(items.select("item", "item_id", "shingles"), "item")
     checked = near.select("row_id", "item_id", "start", weighted_similarity(own_shingles(F.col("window")), F.col("shingles")).alias("similarity"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
     return checked.where(F.col("similarity") >= similarity).groupBy("row_id", "item_id").agg(best).select(
