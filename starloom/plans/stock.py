@@ -1,11 +1,15 @@
-"""Where the chain's copies are: rentals that overlap on one copy, and what is out when a month closes."""
+"""The chain's copies: rentals that overlap on one copy, what is out when a month closes, and what each language sells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import with_defaults
+from starloom.operators.aggregates import payment_totals
+from starloom.operators.joins import join_details
 from starloom.operators.keys import running_total
+from starloom.operators.versions import distinct_payments
 from starloom.plans.context import Run
 
 
@@ -60,3 +64,23 @@ def store_month_end_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     so_far = Window.partitionBy("store_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     closed = filled.withColumn("still_out", F.sum(F.col("rented") - F.col("returned")).over(so_far))
     return closed.filter("listed").select("store_id", F.year("month").alias("year"), F.month("month").alias("month"), "rented", "returned", "still_out")
+
+
+def language_supply_and_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per film language: films, copies, rentals and revenue, to show what to buy.
+
+    Rentals are summed per copy before copies meet films, so a popular title is few rows.
+    """
+    run = Run.start(spark, source_dir, "language_supply_and_demand")
+    paid = payment_totals(distinct_payments(run.src.payment)).select("rental_id", "total")
+    per_copy = run.current_rentals().select("rental_id", "inventory_id").join(paid, "rental_id", "left").groupBy("inventory_id").agg(
+        F.count(F.lit(1)).alias("rentals"), F.sum("total").alias("revenue"))
+    copies = run.src.read("inventory", ["inventory_id", "film_id"]).join(per_copy, "inventory_id", "left")
+    per_film = join_details(run.src.read("film", ["film_id", "language_id"]), copies, ["film_id"]).groupBy("film_id", "language_id").agg(
+        F.count("inventory_id").alias("copies"), F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"))
+    stocked = per_film.groupBy("language_id").agg(
+        F.count(F.lit(1)).alias("films"), F.sum("copies").alias("copies"), F.sum("rentals").alias("rentals"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+    names = run.src.read("language", ["language_id", "name"])
+    every = with_defaults(names.join(stocked, "language_id", "full"), {"films": 0, "copies": 0, "rentals": 0, "revenue": 0})
+    per = F.when(F.col("copies") > 0, F.col("rentals") / F.col("copies")).cast("double")
+    return every.select("language_id", "name", "films", "copies", "rentals", "revenue", per.alias("rentals_per_copy"))
