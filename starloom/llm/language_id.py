@@ -3,9 +3,10 @@
 The pieces are those of a fixed public vocabulary; each language has a probability for
 each piece, learned by expectation maximisation. A word's probability in a language is the
 sum over all its segmentations of the product of their pieces' probabilities, computed by
-a forward recursion; a text's is the product over its words, so whole texts are scored.
+a forward recursion; a text's is the product over its words, so whole texts are scored, and
+words of any length whole.
 
-The model is fitted on a sample of whole labelled texts, about ``SAMPLE`` for each
+The model is fitted on a sample of whole labelled texts, about ``SAMPLE`` distinct ones for each
 language. Every labelled language is learned; training and scoring take ``LANGUAGE_BLOCK``
 languages at a time, which bounds the working memory and changes no result. Prediction sees nothing but the text. NULL texts and texts without a letter get the language ``und``
 with score 0; with no labelled text at all, so does every row.
@@ -14,6 +15,7 @@ with score 0; with no labelled text at all, so does every row.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,8 +30,8 @@ from starloom.llm.text import fold_of, read_table
 
 SAMPLE = 1_000
 LANGUAGE_BLOCK = 50
-LONGEST_PIECE = 8
-WORD_PART = 24
+LETTERS = 50_000
+STEP = 16
 FLOOR = 1e-9
 UNDETERMINED = "und"
 MARK = "▁"
@@ -49,80 +51,96 @@ def words_of(text: str) -> list[str]:
     return text.lower().split()
 
 
-def word_parts(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """The words with their leading mark, those over WORD_PART letters in parts; and each word's number of parts."""
-    marked = [MARK + word for word in words]
-    many = np.array([-(-len(word) // WORD_PART) for word in marked], np.int64)
-    if many.max(initial=1) > 1:
-        marked = [word[at : at + WORD_PART] for word in marked for at in range(0, len(word), WORD_PART)]
-    return marked, many
-
-
-def lattice(table: PieceTable, letters: np.ndarray):
-    """(from, to, pieces) for each span in which some part has a piece; a single letter without one gets the unknown piece."""
-    length = letters.shape[1]
-    for begin in range(length):
-        key = None
-        for end in range(begin + 1, min(length, begin + table.longest) + 1):
-            key = span_keys(letters[:, end - 1], key)
-            found = table.find(key)
-            if end == begin + 1 or found.max() >= 0:
-                yield begin, end, found
-
-
-def forward(table: PieceTable, share: np.ndarray, letters: np.ndarray, edges: list | None = None) -> np.ndarray:
-    """Probability of each prefix (position, part, language). The lattice's edges are added to ``edges``, which training needs."""
-    n, length = letters.shape
-    alpha = np.zeros((length + 1, n, share.shape[1]))
-    alpha[0] = 1
-    none = np.zeros(share.shape[1])
-    spans = np.vstack([share[:-1], none])  # -1 finds the last row
-    for begin, end, found in lattice(table, letters):
-        weight = share[found] if end == begin + 1 else spans[found]
-        alpha[end] += alpha[begin] * weight
-        if edges is not None:
-            edges.append((begin, end, found, weight))
-    return alpha
+def marked_words(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(positions, letters) of words of one length with their leading mark, about LETTERS letters at a time."""
+    for own, letters in by_length([MARK + word for word in words]):
+        many = max(1, LETTERS // letters.shape[1])
+        for first in range(0, len(own), many):
+            yield own[first : first + many], letters[first : first + many]
+
+
+def lattice(table: PieceTable, letters: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+    """(from, to, pieces) for each span in which some word has a piece, by its start; a single letter without one gets the unknown piece."""
+    length, key, edges = letters.shape[1], None, []
+    for many in range(1, min(length, table.longest) + 1):
+        key = span_keys(letters[:, many - 1 :], None if key is None else key[:, :-1])
+        found = table.find(key.ravel()).reshape(key.shape)
+        begins = range(length) if many == 1 else np.flatnonzero(found.max(0) >= 0).tolist()
+        edges += [(begin, begin + many, found[:, begin]) for begin in begins]
+    return sorted(edges, key=lambda edge: edge[:2])
+
+
+def forward(spans: np.ndarray, edges: list, n: int, length: int, step: int, keep: bool = False) -> tuple[np.ndarray, list, dict]:
+    """Log-probability of each word and language, prefix probabilities by position, and what they were divided by.
+
+    Every ``step`` letters the probabilities so far are divided by the prefix's own, so that a
+    word of any length stays within the range of numbers. ``keep`` holds on to all positions, as training needs.
+    """
+    alpha, logs, scales = [None] * (length + 1), np.zeros((n, spans.shape[1])), {}
+    alpha[0] = np.ones_like(logs)
+    last = 0
+    for begin, end, found in edges:
+        if begin != last:
+            if not keep:
+                alpha[last] = None
+            last = begin
+            if begin % step == 0:
+                scales[begin] = alpha[begin]
+                logs += np.log(alpha[begin])
+                for at in range(begin + 1, min(length, begin + step) + 1):
+                    if alpha[at] is not None:
+                        alpha[at] = alpha[at] / scales[begin]
+                alpha[begin] = np.ones_like(logs)
+        through = alpha[begin] * weights(spans, begin, end, found)
+        alpha[end] = through if alpha[end] is None else alpha[end] + through
+    return logs + np.log(alpha[length]), alpha, scales
+
+
+def weights(spans: np.ndarray, begin: int, end: int, found: np.ndarray) -> np.ndarray:
+    """Piece probabilities; ``spans`` ends with those of the unknown letter and of no piece."""
+    return spans[found - (end == begin + 1) * (found < 0)]
+
+
+def span_shares(share: np.ndarray) -> np.ndarray:
+    return np.vstack([share, np.zeros(share.shape[1])])
 
 
 def word_scores(table: PieceTable, share: np.ndarray, words: list[str]) -> np.ndarray:
     """Log-probability of each word in each language."""
-    parts, many = word_parts(words)
-    out = np.zeros((len(parts), share.shape[1]))
-    for own, letters in by_length(parts):
-        out[own] = np.log(forward(table, share, letters)[-1])
-    return np.add.reduceat(out, np.cumsum(many) - many)
+    out, spans = np.zeros((len(words), share.shape[1])), span_shares(share)
+    for own, letters in marked_words(words):
+        out[own] = forward(spans, lattice(table, letters), *letters.shape, max(STEP, table.longest))[0]
+    return out
 
 
 def expected_pieces(table: PieceTable, share: np.ndarray, words: list[str], times: np.ndarray) -> np.ndarray:
     """Expected number of uses of each piece in each language, ``times`` (word, language) being the words' counts."""
-    parts, many = word_parts(words)
-    times = np.repeat(times, many, axis=0)
-    out = np.zeros_like(share)
-    for own, letters in by_length(parts):
-        edges = []
-        alpha = forward(table, share, letters, edges)
-        beta = np.zeros_like(alpha)
+    out, spans, step = np.zeros_like(share), span_shares(share), max(STEP, table.longest)
+    for own, letters in marked_words(words):
+        edges = lattice(table, letters)
+        _, alpha, scales = forward(spans, edges, *letters.shape, step, keep=True)
+        beta = [0.0] * len(alpha)
         beta[-1] = times[own] / alpha[-1]
-        for begin, end, found, weight in reversed(edges):
-            through = weight * beta[end]
+        for begin, end, found in reversed(edges):
+            divided = end // step * step  # the prefix, if any, between the two ends' scales
+            through = weights(spans, begin, end, found) * beta[end] / (scales[divided] if divided > begin and divided in scales else 1)
             used, at = alpha[begin] * through, np.where(found < 0, len(out) - 1, found)
             for k in range(out.shape[1]):
                 out[:, k] += np.bincount(at, used[:, k], len(out))
-            beta[begin] += through
+            beta[begin] = beta[begin] + through
     return out
 
 
 def fit(labelled: DataFrame, vocabulary: list[str], sample: int = SAMPLE, rounds: int = 4) -> LanguageModel:
     """Learn from ``labelled`` (text, lang). Tasks count words and expected pieces; the driver gets sums for each piece."""
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
-    pieces = sorted({p for p in vocabulary if len(p) <= LONGEST_PIECE})
+    counted = known.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("texts")).collect()
+    sizes, texts = {r["lang"]: r["n"] for r in counted}, {r["lang"]: r["texts"] for r in counted}
+    languages, pieces = sorted(sizes), sorted(set(vocabulary))
     if not languages:
         return LanguageModel([], pieces, np.full((len(pieces) + 1, 1), 1 / (len(pieces) + 1)), np.zeros(1))
     spark = labelled.sparkSession
-    rates = spark.createDataFrame([(x, i, min(1.0, sample / sizes[x])) for i, x in enumerate(languages)], "lang string, at int, rate double")
+    rates = spark.createDataFrame([(x, i, min(1.0, sample / max(1, texts[x]))) for i, x in enumerate(languages)], "lang string, at int, rate double")
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("rate") * 1_000_000
 
     def count_words(batches):
@@ -133,7 +151,7 @@ def fit(labelled: DataFrame, vocabulary: list[str], sample: int = SAMPLE, rounds
         yield pa.record_batch([pa.array([k[0] for k in counts], pa.int32()), pa.array([k[1] for k in counts], pa.string()), pa.array(list(counts.values()), pa.int64())], names=["at", "word", "n"])
 
     words = (
-        known.join(F.broadcast(rates), "lang").where(drawn).select("at", "text")
+        known.join(F.broadcast(rates), "lang").where(drawn).select("at", "text").distinct()
         .mapInArrow(count_words, "at int, word string, n long").groupBy("at", "word").agg(F.sum("n").alias("n")).cache()
     )
 
