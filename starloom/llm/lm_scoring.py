@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.hidden_markov import HiddenMarkov, expected_counts, in_columns, log_likelihoods
+from starloom.llm.hidden_markov import HiddenMarkov, expected_counts, log_likelihoods
 from starloom.llm.text import byte_texts, fold_of, read_table, stored, word_blocks
 
 DICTIONARY = 200_000
@@ -183,7 +183,7 @@ def baum_welch_step(encoded: DataFrame, model: HiddenMarkov, class_share: np.nda
         start, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((states, filler))
         for batch in batches:
             for sequences in sequences_of(batch.column(0)):
-                for total, own in zip((start, moves, emits), expected_counts(model, in_columns(sequences, filler)[0])):
+                for total, own in zip((start, moves, emits), expected_counts(model, sequences)):
                     total += own
         rows = np.vstack([emits.T, moves, start])
         used = np.flatnonzero(rows.sum(1))
