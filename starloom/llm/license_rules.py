@@ -1,4 +1,4 @@
-"""Signature rules for licence mentions, built from a table of licences and a few wordings.
+"""Signature rules for licence mentions: phrases of licence texts, and names of licences in a few wordings.
 
 Patterns run on words that are lower-cased and joined by single spaces, so that "CC BY-NC
 4.0" reads "cc by nc 4 0". A licence's rules are tried only where its keyword occurs, so
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from starloom.llm.license_phrases import PHRASES
+
 #: label, keyword, name as a pattern, versions
 LICENCES = [
     ("apache", "apache", "apache(?: software)?", ("2 0", "1 1", "1 0")),
@@ -50,15 +52,6 @@ LICENCES = [
     ("cc-by", "commons attribution", "creative commons attribution", ("2 0", "2 5", "3 0", "4 0")),
 ]
 
-#: label, keyword, pattern of notices that name no licence
-NOTICES = [
-    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "permission to use copy modify", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("public-domain", "public domain", "(?:released|dedicated|placed|donated)(?: [^ ]+){0,4} (?:in|into|to) the public domain"),
-    ("copyright", "copyright", "copyright(?: c)?(?: [0-9]{4})+"),
-]
-
 GRANTED = "(?:licen[cs]ed|released|distributed|available|published|provided|covered)"
 TERMS = "(?: the)?(?: terms of)?(?: the)?"
 GRANT = f"{GRANTED} (?:under|by){TERMS}"
@@ -79,8 +72,8 @@ class Rule:
 
 
 def rules() -> list[Rule]:
-    """Each licence granted, tagged and mentioned, with each version and without."""
-    made = [Rule(label, keyword, pattern, 5, 0.9) for label, keyword, pattern in NOTICES]
+    """All phrases, and each licence granted, tagged and mentioned, with each version and without."""
+    made = [Rule(label, keyword, pattern, 5, 0.9) for keyword, phrases in PHRASES.items() for label, pattern in phrases]
     for label, keyword, name, versions in LICENCES:
         granted = f"(?:{GRANT} {name}{WORD}|{GRANTED} under{TERMS} {name})" if label in MAKERS else f"{GRANT} {name}(?:{WORD})?"
         for version in (*versions, ""):

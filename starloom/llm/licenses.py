@@ -6,7 +6,8 @@ row. Where a text holds a licence's keyword as whole words, that licence's rules
 within a match of higher priority, or within a longer one of the same, is dropped.
 
 Everything is column expressions on one row, with no shuffle. NULL and empty texts have no
-words and no labels; repeated rows are scanned one by one.
+words and no labels; repeated rows are scanned one by one. Texts of any length are scanned
+whole: places are found in time that grows with the matches of a rule.
 """
 
 from __future__ import annotations
@@ -71,27 +72,28 @@ def scan(docs: DataFrame, signatures: list[Rule] | None = None) -> DataFrame:
     Words count from 0. ``score`` is the certainty of the surest match, 0 without one, and
     at least 0.5 with a base phrase. Input columns of these names are replaced.
     """
-    words, parts = F.col("_words"), F.col("_parts")
-    found = docs.withColumn("_words", plain_words(F.col("text")))
-    found = found.withColumns({
-        "_parts": F.when(words.rlike(BASE_PATTERN), F.split(words, BASE_PATTERN, -1)),
-        "_last": F.when(words.rlike(BASE_PATTERN), F.element_at(F.regexp_extract_all(words, F.lit(BASE_PATTERN), F.lit(0)), -1)),
-        "_all": detections(words, signatures or rules()),
+    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections"]
+    words, parts = F.col("words"), F.col("parts")
+    kept = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in names))
+    found = docs.select(kept.alias("row"), plain_words(F.col("text")).alias("words")).withColumns({
+        "parts": F.when(words.rlike(BASE_PATTERN), F.split(words, BASE_PATTERN, -1)),
+        "last": F.when(words.rlike(BASE_PATTERN), F.element_at(F.regexp_extract_all(words, F.lit(BASE_PATTERN), F.lit(0)), -1)),
+        "all": detections(words, signatures or rules()),
         "n_words": F.when(words == "", 0).otherwise(spaces(words) + 1).cast("long"),
     })
     named = [F.when(F.concat(F.lit(" "), words, F.lit(" ")).contains(f" {phrase} "), F.lit(label)) for phrase, label in BASE.items()]
     found = found.withColumns({
-        "detections": best(F.col("_all")),
+        "detections": best(F.col("all")),
         "n_base": F.coalesce(F.size(parts) - 1, F.lit(0)).cast("long"),
         "first_word": spaces(F.get(parts, F.lit(0))).cast("long"),
-        "last_word": (F.col("n_words") - spaces(F.element_at(parts, -1)) - spaces(F.col("_last")) - 1).cast("long"),
+        "last_word": (F.col("n_words") - spaces(F.element_at(parts, -1)) - spaces(F.col("last")) - 1).cast("long"),
         "base_labels": F.when(parts.isNull(), F.array().cast("array<string>")).otherwise(F.array_sort(F.array_compact(F.array(*named)))),
     })
     sure = F.array_max(F.transform("detections", lambda x: x["sure"]))
     return found.withColumns({
         "labels": F.array_sort(F.array_union("base_labels", F.transform("detections", lambda x: x["label"]))),
         "score": F.greatest(F.coalesce(sure, F.lit(0.0)), F.when(F.col("n_base") > 0, 0.5).otherwise(0.0)),
-    }).drop("_words", "_parts", "_last", "_all")
+    }).select("row.*", *names)
 
 
 def scan_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def place(rows: DataFrame, key: Column, shards: list[str], slots: int = SLOTS) -
     """
     table = [(slot, shards[shard]) for slot, shard in enumerate(fill_slots(shards, slots))]
     lookup = F.broadcast(rows.sparkSession.createDataFrame(table, "slot long, shard string"))
-    return rows.drop("shard").withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots))).join(lookup, "slot")
+    return rows.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots))).drop("shard").join(lookup, "slot")
 
 
 def place_documents(spark: SparkSession, source_dir: str, shards: int = 64) -> DataFrame:

@@ -3,13 +3,15 @@
 Archives are files of single gzip members, one for each record. A payload is stored once:
 the page with the smallest id has it in a ``response`` record, the others point there with
 ``revisit`` records. The index lists captures by reversed-host URL key in compressed blocks
-of ``BLOCK`` lines; a sparse directory holds each block's first key and place. A lookup
-searches the directory by bisection, reads the blocks that may hold the key, and then only
-the byte ranges of its records.
+of ``BLOCK`` lines; a sparse directory, sorted too, holds each block's first and last key and
+its place. A lookup filters the directory for the blocks that may hold its keys, finds the
+keys in them by bisection, and then reads only the byte ranges of their records. Every read
+goes that way; one of all captures has no bounds.
 
 Tasks write under names of their own attempt, and only files of attempts that succeeded are
 in the index, so that lost executors do no harm. NULL payloads are empty and NULL URLs have
-an empty key. Of repeated rows one is the response. An empty table gives empty archives.
+an empty key. Of repeated rows one is the response. An empty table gives empty archives. A
+payload is held in memory whole, one at a time, however long it is.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 import json
 import zlib
 from base64 import b32encode
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from hashlib import sha1
 from urllib.parse import urlsplit
@@ -35,11 +37,12 @@ BLOCK = 1_000
 DATE = "1970-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
+PLACE = "file string, start long, size long"
 
 
 @dataclass
 class Archive:
-    """Where the files are, and the directory: first_key, file, start, size of each index block."""
+    """Where the files are, and the directory: first_key, last_key, file, start, size of each index block."""
 
     root: str
     directory: DataFrame
@@ -148,14 +151,14 @@ def write_archive(pages: DataFrame, least_bytes: int = 0) -> Archive:
             yield pa.record_batch([pa.array(keys, pa.string()), pa.array([file.name] * len(keys), pa.string()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], names=["key", "file", "start", "size"])
         file.close()
 
-    places = stored(records.mapInArrow(write, "key string, file string, start long, size long"), "warc-places")
+    places = stored(records.mapInArrow(write, f"key string, {PLACE}"), "warc-places")
 
     def index(batches):
         file, held = NewFile(root, "index"), []
 
         def block():
             data = compress("\n".join(json.dumps(x) for x in held).encode())
-            return pa.record_batch([[held[0][0]], [file.name], [file.put(data)], [len(data)]], names=["first_key", "file", "start", "size"])
+            return pa.record_batch([[held[0][0]], [held[-1][0]], [file.name], [file.put(data)], [len(data)]], names=["first_key", "last_key", "file", "start", "size"])
 
         for batch in batches:
             for line in zip(*(c.to_pylist() for c in batch.columns)):
@@ -168,7 +171,7 @@ def write_archive(pages: DataFrame, least_bytes: int = 0) -> Archive:
         file.close()
 
     ordered = places.repartitionByRange("key", "file", "start").sortWithinPartitions("key", "file", "start")
-    return Archive(root, stored(ordered.mapInArrow(index, "first_key string, file string, start long, size long"), "warc-directory"))
+    return Archive(root, stored(ordered.mapInArrow(index, f"first_key string, last_key string, {PLACE}"), "warc-directory"))
 
 
 def capture(fields: dict[str, str], size: int, payload: bytes) -> tuple:
@@ -177,32 +180,49 @@ def capture(fields: dict[str, str], size: int, payload: bytes) -> tuple:
     return number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), len(payload) if kind == "response" else size, digest, kind, number(fields.get("WARC-Refers-To"))
 
 
-def read_archive(archive: Archive) -> DataFrame:
-    """Every capture, read back from the archives through the index, some blocks a task."""
-    root = archive.root
+def blocks_between(archive: Archive, first: str | None, last: str | None) -> DataFrame:
+    """The directory's rows for the blocks that may hold keys from ``first`` to ``last``; None is no bound."""
+    found = archive.directory
+    if first is not None:
+        found = found.where(F.col("last_key") >= first)
+    return found if last is None else found.where(F.col("first_key") <= last)
+
+
+def places_between(block: bytes, first: str | None, last: str | None) -> list[list]:
+    """File, start and size of the records that a block lists under keys from ``first`` to ``last``, in file order."""
+    lines = [json.loads(line) for line in block.decode().split("\n")]
+    begin = 0 if first is None else bisect_left(lines, first, key=lambda line: line[0])
+    end = len(lines) if last is None else bisect_right(lines, last, key=lambda line: line[0])
+    return sorted(line[1:] for line in lines[begin:end])
+
+
+def read_archive(archive: Archive, first: str | None = None, last: str | None = None, payloads: bool = False) -> DataFrame:
+    """The captures with URL keys from ``first`` to ``last`` (None: no bound), read back from the archives.
+
+    With ``payloads``, also the payload that each record holds itself; that of a revisit is empty.
+    """
+    root, columns = archive.root, f"{CAPTURE}, payload binary" if payloads else CAPTURE
+    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+    names = [c.split()[0] for c in columns.split(", ")]
 
     def read(batches):
         blocks, records = Ranges(root), Ranges(root)
         for batch in batches:
-            for file, start, size in zip(*(batch.column(c).to_pylist() for c in ("file", "start", "size"))):
-                lines = sorted((json.loads(x)[1:] for x in blocks.read(file, start, size).decode().split("\n")))
-                rows = [capture(*parse(records.read(*line))) for line in lines]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()))], names=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-
-    return archive.directory.repartition(F.col("file"), F.col("start")).mapInArrow(read, CAPTURE)
-
-
-def look_up(archive: Archive, url: str) -> list[tuple[dict[str, str], bytes]]:
-    """The fields and payloads of a URL's records: bisection in the directory, then range reads."""
-    directory = sorted(tuple(r) for r in archive.directory.collect())
-    key, reader, found = url_key(url), Ranges(archive.root), []
-    at = max(0, bisect_left(directory, (key,)) - 1)
-    while at < len(directory) and directory[at][0] <= key:
-        lines = [json.loads(x) for x in reader.read(*directory[at][1:]).decode().split("\n")]
-        found += [line[1:] for line in lines if line[0] == key]
-        at += 1
-    records = (parse(reader.read(*place)) for place in sorted(found))
-    return [(fields, payload) for fields, _, payload in records]
+            for file, start, size in zip(*(c.to_pylist() for c in batch.columns)):
+                places = places_between(blocks.read(file, start, size), first, last)
+                step = 1 if payloads else BLOCK
+                for at in range(0, len(places), step):
+                    parsed = (parse(records.read(*place)) for place in places[at : at + step])
+                    rows = [(*capture(*p), p[2]) if payloads else capture(*p) for p in parsed]
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    found = blocks_between(archive, first, last).select("file", "start", "size")
+    return found.repartition(F.col("file"), F.col("start")).mapInArrow(read, columns)
+
+
+def look_up(archive: Archive, url: str) -> DataFrame:
+    """The captures of a URL, with payloads."""
+    return read_archive(archive, url_key(url), url_key(url), payloads=True)
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
