@@ -9,8 +9,8 @@ Links are found by a self-join of binary tries. Fingerprints that differ in at m
 agree in one of d + 1 blocks of bits, so each block in turn leads a trie, and the subtrees
 below its nodes are searched independently: pairs of nodes are followed together, one bit
 at a time, and dropped once they differ in more than d bits. A subtree with more than
-``LARGEST_SUBTREE`` fingerprints is not searched in one task: there both sides spend their
-share of the bits and meet, which gives the same links in at most 65 rows a fingerprint.
+``LARGEST_SUBTREE`` fingerprints is too much for one task. Spark follows it ``STEP`` bits down,
+and each pair of nodes reached there within d bits is searched, or followed further, on its own.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ from starloom.llm.text import byte_texts, read_table, stored, with_row_id, word_
 
 SHINGLE = 3
 DISTANCE = 2
-LARGEST_SUBTREE = 1_000
+LARGEST_SUBTREE = 4_000
+STEP = 6
+AT_ONCE = 50_000  # fingerprints that a task searches together, about
+PAIR = ["block", "depth", "a", "b"]
 
 
 def shingle_hashes(words: list[bytes], shingle: int) -> list[int]:
@@ -74,12 +77,14 @@ def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE, keep: list[str] |
     return packed.mapInArrow(run, schema).select("row.*", "fingerprint")
 
 
-def trie_pairs(prints: np.ndarray, shared: int, distance: int):
-    """Pairs of positions in sorted ``prints`` that agree in the first ``shared`` bits and differ in at most ``distance``."""
-    nodes = np.unique(prints >> np.uint64(64 - shared)) if shared else np.zeros(1, np.uint64)
-    left = right = np.arange(len(nodes))
-    spent = np.zeros(len(nodes), np.int64)
-    for depth in range(shared + 1, 65):
+def trie_pairs(prints: np.ndarray, lefts: np.ndarray, rights: np.ndarray, depth: int, distance: int):
+    """Pairs of positions in sorted ``prints`` that lie below the nodes ``lefts`` and ``rights`` (their first ``depth`` bits)
+    and differ in at most ``distance`` bits."""
+    nodes = np.unique(prints >> np.uint64(64 - depth))
+    left, right = (np.minimum(np.searchsorted(nodes, x), len(nodes) - 1) for x in (lefts, rights))
+    there = (nodes[left] == lefts) & (nodes[right] == rights)
+    left, right, spent = left[there], right[there], np.bitwise_count(lefts ^ rights)[there].astype(np.int64)
+    for depth in range(depth + 1, 65):
         children = np.unique(prints >> np.uint64(64 - depth))
         child = np.full((len(nodes), 2), -1)
         child[np.searchsorted(nodes, children >> np.uint64(1)), (children & np.uint64(1)).astype(np.int64)] = np.arange(len(children))
@@ -108,61 +113,72 @@ def lowest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return low
 
 
-def subtree_links(members: DataFrame, distance: int, bounds: list[int]) -> DataFrame:
-    """(a, b) linking each fingerprint to the smallest one connected to it within its subtree.
+def pair_links(members: DataFrame, distance: int, bounds: list[int]) -> DataFrame:
+    """(a, b) linking each fingerprint to the smallest one connected to it below its pair of nodes.
 
-    ``members`` (block, lead, fingerprint) is dealt out by subtree, so each task holds whole ones.
+    ``members`` (PAIR, fingerprint) is dealt out by pair, so each task holds all below the nodes of its pairs.
     """
 
     def run(batches):
         batches = list(batches)
         if not batches:
             return
-        held = pa.Table.from_batches(batches)
-        blocks, prints = held["block"].to_numpy(), held["fingerprint"].to_numpy().view(np.uint64)
-        for block in np.unique(blocks):
-            begin, end = bounds[block], bounds[block + 1]
-            own = prints[blocks == block]
-            turned = np.unique(own << np.uint64(begin) | own >> np.uint64(64 - begin) if begin else own)
-            back = turned >> np.uint64(begin) | turned << np.uint64(64 - begin) if begin else turned
-            low = lowest_linked(len(turned), *trie_pairs(turned, end - begin, distance))
+        held = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in PAIR])
+        blocks, depths = (held[c].to_numpy() for c in PAIR[:2])
+        a, b, prints = (held[c].to_numpy().view(np.uint64) for c in ("a", "b", "fingerprint"))
+        new_depth = (np.diff(blocks) != 0) | (np.diff(depths) != 0)
+        pairs = np.flatnonzero(new_depth | (np.diff(a) != 0) | (np.diff(b) != 0)) + 1
+        cuts = np.union1d(np.flatnonzero(new_depth) + 1, pairs[np.flatnonzero(np.diff(pairs // AT_ONCE)) + 1])
+        firsts = np.concatenate([[0], pairs])
+        for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(prints)]):
+            begin, own = np.uint64(bounds[blocks[first]]), prints[first:last]
+            rest = np.uint64(64) - begin
+            turned = np.unique(own << begin | own >> rest if begin else own)
+            back = turned >> begin | turned << rest if begin else turned
+            starts = firsts[(firsts >= first) & (firsts < last)]
+            low = lowest_linked(len(turned), *trie_pairs(turned, a[starts], b[starts], int(depths[first]), distance))
             linked = low != np.arange(len(turned))
             yield pa.record_batch([pa.array(back[linked].view(np.int64)), pa.array(back[low[linked]].view(np.int64))], names=["a", "b"])
 
-    return members.repartition("block", "lead").select("block", "fingerprint").mapInArrow(run, "a long, b long")
+    return members.repartition(*PAIR).select(*PAIR, "fingerprint").mapInArrow(run, "a long, b long")
 
 
-def meeting_links(prints: DataFrame, distance: int) -> DataFrame:
-    """(a, b) for fingerprints within ``distance`` (1 or 2) of each other, by what they meet at.
+def node(depth: str, bounds: list[int]) -> str:
+    """SQL for the first ``depth`` bits of a fingerprint that is turned so that its block leads."""
+    begin = f"element_at(array({', '.join(map(str, bounds))}), block + 1)"
+    return f"shiftrightunsigned(shiftleft(fingerprint, {begin}) | shiftrightunsigned(fingerprint, 64 - {begin}), 64 - ({depth}))"
 
-    For 2 bits each side changes one at most; for 1 both clear the bit they differ in. All
-    that meet at one point are within the distance, and they are 65 at most.
-    """
-    bits = range(64)
-    one = [1 << b if b < 63 else -(1 << 63) for b in bits]
-    own = F.col("fingerprint")
-    if distance == 2:
-        points = [F.struct(F.lit(0).alias("bit"), own.bitwiseXOR(F.lit(x)).alias("point")) for x in [0, *one]]
-    else:
-        points = [F.struct(F.lit(b).alias("bit"), own.bitwiseAND(F.lit(~x)).alias("point")) for b, x in zip(bits, one)]
-    met = prints.select("fingerprint", F.explode(F.array(*points)).alias("at")).groupBy("at.bit", "at.point").agg(F.collect_set("fingerprint").alias("all"))
-    return met.where(F.size("all") > 1).select(F.explode("all").alias("a"), F.array_min("all").alias("b")).where("a <> b").distinct()
+
+def deeper_pairs(members: DataFrame, distance: int, bounds: list[int]) -> DataFrame:
+    """``members`` of pairs of nodes, dealt to the pairs within ``distance`` that are up to STEP bits further down."""
+    flips = ", ".join(f"{x}L" for x in range(1 << STEP) if x.bit_count() <= distance)
+    down = members.withColumn("step", F.least(F.lit(STEP), 64 - F.col("depth"))).withColumns({
+        "own": F.expr(node("depth + step", bounds)),
+        "mate": F.expr(f"IF({node('depth', bounds)} = a, b, a)"),
+        "flip": F.explode(F.expr(f"filter(array({flips}), x -> x < shiftleft(1L, step) AND bit_count(x) + bit_count(a ^ b) <= {distance})")),
+    })
+    other = F.expr("(shiftleft(mate, step) | (own & (shiftleft(1L, step) - 1))) ^ flip")
+    return down.select("block", (F.col("depth") + F.col("step")).alias("depth"), F.least("own", other).alias("a"), F.greatest("own", other).alias("b"), "fingerprint")
 
 
 def link_fingerprints(prints: DataFrame, distance: int = DISTANCE, largest_subtree: int = LARGEST_SUBTREE) -> DataFrame:
     """Edges (a, b) that connect the distinct values of ``fingerprint`` exactly as all links of up to ``distance`` bits do."""
-    if distance not in (1, 2):
-        raise ValueError("distance must be 1 or 2")
     bounds = [round(64 * i / (distance + 1)) for i in range(distance + 2)]
-    own = F.col("fingerprint")
-    lead = lambda a, b: F.shiftrightunsigned(F.shiftleft(own, a), 64 - (b - a))
-    blocks = [F.struct(F.lit(i).alias("block"), lead(a, b).alias("lead")) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
     distinct = stored(prints.select("fingerprint").distinct(), "fingerprints")
-    members = distinct.select("fingerprint", F.explode(F.array(*blocks)).alias("x")).select("x.*", "fingerprint")
-    large = stored(members.groupBy("block", "lead").count().where(F.col("count") > largest_subtree).select("block", "lead"), "large-subtrees")
-    near = subtree_links(members.join(large, ["block", "lead"], "left_anti"), distance, bounds)
-    crowded = members.join(large, ["block", "lead"]).select("fingerprint").distinct()
-    return near.union(meeting_links(crowded, distance))
+    blocks = F.array(*(F.struct(F.lit(i).alias("block"), F.lit(b - a).alias("depth")) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))))
+    members = distinct.select("fingerprint", F.explode(blocks).alias("x")).select("x.*", "fingerprint")
+    members = members.withColumn("a", F.expr(node("depth", bounds))).withColumn("b", F.col("a"))
+    found = None
+    while True:  # each turn is STEP bits further down, and at 64 bits a node is one fingerprint
+        sides = F.count_if(F.expr(f"{node('depth', bounds)} = a")).alias("left")
+        sizes = members.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("size"), sides).where(F.col("size") > max(largest_subtree, 2))
+        large = stored(sizes.select(*PAIR, F.expr("a = b OR left BETWEEN 1 AND size - 1").alias("open")), "large-subtrees")
+        near = pair_links(members.join(large, PAIR, "left_anti"), distance, bounds)
+        found = near if found is None else found.union(near)
+        open_ = large.where("open").select(*PAIR)
+        if open_.isEmpty():
+            return found
+        members = stored(deeper_pairs(members.join(open_, PAIR), distance, bounds), "subtree-pairs")
 
 
 def group_roots(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
