@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import cut, fits_decimal, fold_text
+from starloom.operators.versions import RENTAL_VERSION_ORDER, distinct_bridge
 from starloom.operators.versions import current_rentals as reduce_rentals
-from starloom.operators.versions import distinct_bridge
 from starloom.operators.versions import distinct_payments as reduce_payments
 from starloom.plans.context import Run
 from starloom.plans.loads import stored_fact
@@ -312,3 +312,23 @@ def duplicate_feed_report(spark: SparkSession, source_dir: str) -> DataFrame:
         parts.append(rows.select(F.lit(t).alias("table_name"), "row_count",
                                  distinct_rows.alias("distinct_rows"), "distinct_ids"))
     return _union(parts)
+
+
+def month_completeness_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each month, the share of its rentals known after 0, 1, 2 ... more months, to decide how far back a refresh must reach.
+
+    A rental is known from its first row in the feed on, though its month is that of its current version.
+    """
+    rental = Run.start(spark, source_dir, "month_completeness").src.rental
+    version = F.max(F.struct(*RENTAL_VERSION_ORDER)).alias("current")
+    known = rental.groupBy("rental_id").agg(version, F.min("last_update").alias("known")).filter("current.rental_date IS NOT NULL")
+    number = lambda at: F.year(at) * 12 + F.month(at) - 1
+    delays = known.select(number("current.rental_date").alias("of"), number("known").alias("known"))
+    counts = delays.groupBy("of", F.greatest(F.col("known") - F.col("of"), F.lit(0)).alias("delay_months")).agg(F.count(F.lit(1)).alias("rentals"))
+    every = counts.groupBy("of").agg(F.max("delay_months").alias("last"), F.sum("rentals").alias("all")).select(
+        "of", "all", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("delay_months"))
+    so_far = F.sum("rentals").over(Window.partitionBy("of").orderBy("delay_months"))
+    filled = every.join(counts, ["of", "delay_months"], "left").withColumn("rentals_known", F.coalesce(so_far, F.lit(0)).cast("long"))
+    return filled.select(
+        F.floor(F.col("of") / 12).cast("int").alias("year"), (F.col("of") % 12 + 1).cast("int").alias("month"), "delay_months",
+        "rentals_known", (F.col("rentals_known") / F.col("all")).alias("share_known"))

@@ -1,4 +1,4 @@
-"""The chain's copies: rentals that overlap on one copy, what is out when a month closes, and what each language sells."""
+"""The chain's copies: rentals that overlap on one copy, what is out when a month closes, when a film is out of stock, and what each language sells."""
 
 from __future__ import annotations
 
@@ -66,6 +66,45 @@ def store_month_end_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return closed.filter("listed").select("store_id", F.year("month").alias("year"), F.month("month").alias("month"), "rented", "returned", "still_out")
 
 
+def held_times(rentals: DataFrame) -> DataFrame:
+    """(inventory_id, start, end) for the times a rental holds its copy: until the copy is back, is rented
+    again, or the last rental of all begins.
+
+    A copy's next rental is sought among those of the same day, then in the first of
+    the next day with any, so that a copy with very many rentals is many small groups.
+    """
+    dated = rentals.filter(F.col("inventory_id").isNotNull() & F.col("rental_date").isNotNull()).withColumn("day", F.to_date("rental_date"))
+    days = dated.groupBy("inventory_id", "day").agg(F.min("rental_date").alias("first"))
+    next_day = F.lead("first").over(Window.partitionBy("inventory_id").orderBy("day")).alias("next_day")
+    same_day = F.lead("rental_date").over(Window.partitionBy("inventory_id", "day").orderBy("rental_date", "rental_id"))
+    following = dated.withColumn("next", same_day).join(days.select("inventory_id", "day", next_day), ["inventory_id", "day"])
+    last = rentals.agg(F.max("rental_date")).scalar()
+    end = F.least("return_date", F.coalesce("next", "next_day"), last)
+    return following.select("inventory_id", F.col("rental_date").alias("start"), end.alias("end")).filter("end > start")
+
+
+def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and film: how often and how long every copy was rented out, to show where more copies are needed.
+
+    Copies taken and brought back are summed for each moment, so that one that is rented again
+    at once makes no break. A running total of them gives the copies that are out. A
+    stockout is the moment when that reaches all copies and the next moment with a change.
+    """
+    run = Run.start(spark, source_dir, "film_stockouts")
+    film = ["store_id", "film_id"]
+    copies = run.src.read("inventory", ["inventory_id", *film]).filter(F.col("store_id").isNotNull())
+    event = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).cast("long").alias("change"))
+    events = held_times(run.current_rentals()).join(copies, "inventory_id").select(*film, F.explode(F.array(event("start", 1), event("end", -1))).alias("event"))
+    changes = events.groupBy(*film, "event.at").agg(F.sum("event.change").alias("change")).filter("change <> 0")
+    owned = copies.groupBy(*film).agg(F.count(F.lit(1)).alias("copies"))
+    out = running_total(changes, film, [F.col("at")], "change", "out").join(owned, film)
+    edges = out.filter("out = copies OR out - change = copies").withColumn("begins", (F.col("out") == F.col("copies")).cast("long"))
+    numbered = running_total(edges.select(*film, "copies", "at", "begins"), film, [F.col("at")], "begins", "number")
+    hours = F.expr("CAST(CAST(end - start AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double") / 3600
+    each = numbered.groupBy(*film, "copies", "number").agg(F.min("at").alias("start"), F.max("at").alias("end")).withColumn("hours", hours)
+    return each.groupBy(*film, "copies").agg(F.count(F.lit(1)).alias("stockouts"), F.sum("hours").alias("hours_out"), F.max("hours").alias("longest_hours"))
+
+
 def language_supply_and_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per film language: films, copies, rentals and revenue, to show what to buy.
 
