@@ -42,6 +42,17 @@ def test_short_lists_hold_every_customers_best_films(spark, films):
     assert got.filter("customer_id = 99").count() == 0  # has rented every film
 
 
+def test_tasks_grow_with_the_rentals(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "RENTED_PER_TASK", 10)
+    monkeypatch.setattr(recommend, "FIRST_PLACES", 5)  # so that most places are looked up, not broadcast
+    draw = random.Random(8)
+    made = [(customer, film, "ab"[film % 2], draw.randrange(1, 4)) for customer in range(12) for film in draw.sample(range(30), 9 + customer)]
+    rented = spark.createDataFrame(made, PAIRS)
+    tasks = recommend.tasks_for(rented)
+    assert tasks == -(-len(made) // 10)
+    assert sorted(map(tuple, recommend.recommend(rented, (1.0,), 10, tasks).collect())) == sorted(best_by_hand(made, 1.0, 10))
+
+
 def test_taste_counts_where_customers_have_one(spark):
     draw = random.Random(3)
     made = []
