@@ -45,21 +45,24 @@ def fact_dimension_coverage(spark: SparkSession, source_dir: str, warehouse: str
     """Per dimension, the fact's month rows it can name, those without a key, and those whose key it lacks.
 
     Each group shows the label of its first fact row. The stored fact is only read; it
-    meets all four dimensions in one pass and is summed once.
+    meets all four dimensions in one pass. The possible groups are known, so each is an
+    aggregate over all rows: no task sorts or keeps rows to find a group's first.
     """
     run = Run.start(spark, source_dir, "fact_dimension_coverage", warehouse)
     fact = stored_fact(run)
     quantity, _ = month_measures(run)
-    rows, marks = fact.filter(quantity.isNotNull()), []
-    for link in LINKS:
-        held = project(stored_dimension(run, link), {f"_{link.spec.name}": link.rule.key})
-        rows = rows.join(held, F.col(link.rule.key) == F.col(f"_{link.spec.name}"), "left")
-        status = F.when(F.col(link.rule.key).isNull(), "no key").when(F.col(f"_{link.spec.name}").isNull(), "not stored").otherwise("named")
-        marks.append(F.struct(F.lit(link.spec.name).alias("dimension"), status.alias("status")))
     keys = ["time_id", *FACT_KEYS]
     last = F.struct(*(x for k in keys for x in (F.col(k).isNull().alias(f"no_{k}"), F.col(k))))  # orders NULL keys last
-    found = rows.select("quantity", "amount", last.alias("keys"), F.explode(F.array(*marks)).alias("of")).groupBy("of.dimension", "of.status").agg(
-        F.count(F.lit(1)).alias("fact_rows"), F.sum("quantity").cast("bigint").alias("quantity"), F.sum("amount").cast(MONEY).alias("amount"), F.min("keys").alias("first"))
+    rows, tests = fact.filter(quantity.isNotNull()).withColumn("keys", last), []
+    for link in LINKS:
+        key, held = F.col(link.rule.key), F.col(f"_{link.spec.name}")
+        rows = rows.join(project(stored_dimension(run, link), {f"_{link.spec.name}": link.rule.key}), key == held, "left")
+        tests += [(link.spec.name, "no key", key.isNull()), (link.spec.name, "not stored", key.isNotNull() & held.isNull()), (link.spec.name, "named", held.isNotNull())]
+    groups = F.array(*(F.struct(
+        F.lit(dimension).alias("dimension"), F.lit(status).alias("status"), F.count(F.when(test, 1)).alias("fact_rows"),
+        F.sum(F.when(test, F.col("quantity"))).cast("bigint").alias("quantity"), F.sum(F.when(test, F.col("amount"))).cast(MONEY).alias("amount"),
+        F.min(F.when(test, F.col("keys"))).alias("first")) for dimension, status, test in tests))
+    found = rows.agg(groups.alias("groups")).select(F.inline("groups")).filter(F.col("fact_rows") > 0)
     return fact_label(found.select("*", *(F.col(f"first.{k}").alias(k) for k in keys))).select(
         "dimension", "status", "fact_rows", "quantity", "amount", F.col("label").alias("first_label"))
 

@@ -1,5 +1,7 @@
 """What the stored fact's dimensions can name, computed again by DuckDB from the stored tables."""
 
+import re
+
 import duckdb
 import pytest
 
@@ -35,6 +37,12 @@ def test_coverage_of_the_stored_fact(stored):
     assert len({tuple(sum(r[i] for r in covered if r[0] == d) for i in (2, 3, 4)) for d in LINKS}) == 1
 
 
+def test_coverage_sorts_no_rows_for_the_first_of_a_group(spark, stored):
+    source, root, _, _ = stored
+    plan = star.fact_dimension_coverage(spark, source, root)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate(key=[]" in plan and not re.search(r"SortAggregate\(key=\[[^\]]", plan)
+
+
 def test_a_completed_star_names_every_key(spark, stored):
     source, root, con, _ = stored
     before = files(root)
