@@ -4,9 +4,11 @@ import decimal
 
 import pytest
 
+from starloom.plans import loads
 from starloom.plans.model import DIM_CATEGORY, FACT_RENTAL
 from starloom.plans.warehouse import load_fact, load_time
-from tests.helpers import rows, ts
+from starloom.session import checkpoint_root
+from tests.helpers import files, rows, ts
 
 D = decimal.Decimal
 
@@ -87,3 +89,12 @@ def test_years_equal_sum_of_months(spark, warehouse, case):
         months = [r for r in fact if r[0] in (3, 4, 5, 6) and year_of[r[0]] == year]
         assert sum(r[7] for r in fact if r[0] == year_id) == sum(r[7] for r in months)
         assert sum(r[8] for r in fact if r[0] == year_id) == sum(r[8] for r in months)
+
+
+def test_appending_the_fact_writes_each_row_once(spark, data_dir, tmp_path):
+    root = checkpoint_root(spark)
+    before = files(root)
+    out = rows(loads.load_fact_rental_append(spark, f"{data_dir}/sf0.001", str(tmp_path / "wh")))
+    assert files(root) == before  # no copy outside the warehouse
+    once = rows(loads.load_fact_rental(spark, f"{data_dir}/sf0.001", str(tmp_path / "once")))
+    assert out == sorted(once * 2, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
