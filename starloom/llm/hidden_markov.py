@@ -58,18 +58,19 @@ def in_columns(sequences: list[np.ndarray], filler: int) -> tuple[np.ndarray, np
 def through_columns(model: HiddenMarkov, laid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each column the probabilities of its classes and last state (second axis) given its first state, and the log of what they were divided by."""
     states, width = len(model.start), laid.shape[1]
-    through = np.zeros((states, states, width))
+    through, ahead = np.zeros((2, states, states, width), model.emits.dtype)  # last state, first state, column
     first = model.emits[:, laid[0]]
     for k in range(states):
         through[k, k] = first[k]
     logs = np.zeros(width)
     for t in range(1, SPAN):
-        through = np.matmul(model.moves.T, through) * model.emits[:, laid[t]]
+        np.matmul(model.moves.T, through.reshape(states, -1), out=ahead.reshape(states, -1))
+        np.multiply(ahead, model.emits.take(laid[t], 1)[:, None], out=through)
         if t % 8 == 7:
-            top = through.max((0, 1))
+            top = through.reshape(-1, width).max(0)
             through /= top
             logs += np.log(top)
-    return through, logs
+    return through.transpose(1, 0, 2), logs
 
 
 def around_columns(model: HiddenMarkov, laid: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +82,10 @@ def around_columns(model: HiddenMarkov, laid: np.ndarray, columns: np.ndarray) -
     long, last = np.repeat(columns > 1, columns), np.cumsum(columns) - 1
     if not long.any():
         return before, after
+    # only the proportions between states count here: with each class's largest emission as 1, single precision is enough
+    scaled = HiddenMarkov(model.start, model.moves.astype(np.float32), (model.emits / model.emits.max(0)).astype(np.float32))
     through = np.zeros((len(model.start), len(model.start), laid.shape[1]))
-    through[:, :, long] = through_columns(model, laid[:, long])[0]
+    through[:, :, long] = through_columns(scaled, laid[:, long])[0]
     for step in range(1, int(columns.max())):
         own = (last - columns + 1)[columns > step] + step
         entering = np.where(before[:, own - 1].sum(0) > 0, model.moves.T @ before[:, own - 1], model.start[:, None])
@@ -106,12 +109,12 @@ def expected_counts(model: HiddenMarkov, sequences: list[np.ndarray]) -> tuple[n
     alpha, scale = np.empty((steps, states, width), np.float32), np.empty((steps, width), np.float32)
     entering = np.where(begins, model.start.astype(np.float32)[:, None], moves.T @ before)
     for t in range(steps):
-        now = (moves.T @ alpha[t - 1] if t else entering) * emits[:, laid[t]]
+        now = (moves.T @ alpha[t - 1] if t else entering) * emits.take(laid[t], 1)
         scale[t] = now.sum(0)
         alpha[t] = now / scale[t]
     beta, pairs = after / (alpha[-1] * after).sum(0), np.zeros((states, states))
     for t in range(steps - 1, -1, -1):
-        ahead = emits[:, laid[t]] * (beta / scale[t])
+        ahead = emits.take(laid[t], 1) * (beta / scale[t])
         pairs += (alpha[t - 1] if t else before) @ (ahead * live[t]).T
         alpha[t] *= beta
         beta = moves @ ahead

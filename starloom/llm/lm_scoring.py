@@ -162,7 +162,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def sequences_of(column: pa.Array, size: int = 250_000):
+def sequences_of(column: pa.Array, size: int = 500_000):
     """The stored class sequences, about ``size`` classes at a time."""
     held, n = [], 0
     for data in column.to_pylist():
@@ -196,14 +196,10 @@ def baum_welch_step(encoded: DataFrame, model: HiddenMarkov, class_share: np.nda
     return HiddenMarkov.from_counts(rows[-1], rows[filler:-1], rows[:filler].T, class_share)
 
 
-def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rounds: int = 2, warm_rounds: int = 8, warm_tokens: int = 2_000_000) -> HiddenMarkov:
-    """Baum-Welch over all of ``encoded``, begun from a model of about ``warm_tokens`` of its tokens."""
+def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = 6, rounds: int = 10) -> HiddenMarkov:
+    """Baum-Welch: every round counts all of ``encoded``."""
     share = vocabulary.class_share()
     model = HiddenMarkov.initial(states, share)
-    part = warm_tokens / max(vocabulary.total, 1)
-    warm = encoded.where(F.pmod(F.xxhash64("row_id"), F.lit(1_000_000)) < int(part * 1_000_000)) if part < 1 else encoded
-    for _ in range(warm_rounds):
-        model = baum_welch_step(warm, model, share)
     for _ in range(rounds):
         model = baum_welch_step(encoded, model, share)
     return model
@@ -244,7 +240,7 @@ def score(encoded: DataFrame, model: HiddenMarkov, vocabulary: Vocabulary) -> Da
     )
 
 
-def score_documents(docs: DataFrame, held_out: Column, states: int = 6, rounds: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, states: int = 6, rounds: int = 10) -> DataFrame:
     """Scores of all rows of ``docs`` (doc_id, text) by a model of the rows that aren't ``held_out``.
 
     ``held_out`` may use doc_id alone. Returns doc_id, held_out, n_tokens, n_known,
