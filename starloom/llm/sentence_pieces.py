@@ -36,6 +36,7 @@ UNIT = 256
 UNITS = re.compile(" *[^ ]+| +")
 DICTIONARY = 300_000
 SAMPLE = 20_000
+RECENT = 100_000  # units that a task encoded itself and keeps for its next texts
 UNKNOWN = -1_000_000.0
 ABSENT = ()
 
@@ -116,6 +117,7 @@ def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, samp
     def run(batches):
         units_known, sizes_known, ids_known, table = sent.value
         position = Lookup(zip(units_known, range(len(units_known))))
+        recent = {}
         for batch in slices(batches):
             places, others = [], {}
             for text in batch.column("text").to_pylist():
@@ -124,9 +126,14 @@ def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, samp
                 for k in np.flatnonzero(at < 0).tolist():
                     at[k] = len(units_known) + others.setdefault(units[k], len(others))
                 places.append(at)
-            found = [best_pieces(unit, table) for unit in others]
-            sizes = np.concatenate([sizes_known, np.array([len(x) for x in found], np.int64)])
-            ids = np.concatenate([ids_known, np.array([i for x in found for i in x], np.int64)]).astype(np.int32)
+            if len(recent) > RECENT:
+                recent.clear()
+            for unit in others:
+                if unit not in recent:
+                    recent[unit] = np.array(best_pieces(unit, table), np.int32).tobytes()
+            found = [recent[unit] for unit in others]
+            sizes = np.concatenate([sizes_known, np.array([len(x) // 4 for x in found], np.int64)])
+            ids = np.concatenate([ids_known, np.frombuffer(b"".join(found), np.int32)])
             begins = np.cumsum(sizes) - sizes
             done = [with_bytes(ids[ranges(begins[at], sizes[at])], first_byte) for at in places]
             column = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, done)]), pa.int32()), pa.array(np.concatenate(done)))
