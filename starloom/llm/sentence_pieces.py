@@ -1,22 +1,21 @@
 """Encoding texts as SentencePiece ids and decoding them, by a relational lattice.
 
-A text gets a leading space and is cut into units: spaces and the other characters after
-them. No piece goes on after a space that follows another character, so units are encoded
-on their own, whole however long they are. For distinct units, all substrings
-of bounded length are joined with the piece table; the matches of a unit are its lattice,
-and a fold over them keeps the best way to each position: the segmentation with the
-greatest sum of piece scores. Characters without a piece become byte pieces, so that
-decoding gives back every text exactly.
-
-The units of up to ``UNIT`` characters that are most frequent in a sample of the texts are encoded that way and sent to
-all tasks. To bring the encodings of all others back to their texts would shuffle more than
-the texts themselves, so a task runs the same recursion over the same pieces for those.
-The sample decides only which of the two does the work. NULL and empty texts have no ids;
-repeated rows are encoded one by one.
+A text gets a leading space and is cut into units, between characters that no piece holds
+together, so units are encoded on their own, whole however long they are. For distinct
+units, all substrings of bounded length are joined with the piece table; the matches of a
+unit are its lattice, and a fold over them keeps the best way to each position: the
+segmentation with the greatest sum of piece scores. Characters without a piece become byte
+pieces, so that decoding gives back every text exactly.
+
+Every unit of every text is encoded that way. What differs is how the ids come back to the
+texts: those of the most frequent units are sent to all tasks, those of all others are joined
+by row. A sample of the texts tells which units are frequent. NULL and empty texts have no
+ids; repeated rows are encoded one by one.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from math import inf
@@ -24,19 +23,17 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.lm_scoring import Lookup, least_count
 from starloom.llm.pieces import default_model_path, load_pieces
-from starloom.llm.text import read_table, stored
+from starloom.llm.text import read_table, stored, with_row_id
 
-UNIT = 256
-UNITS = re.compile(" *[^ ]+| +")
+UNIT = 256  # longer units are grouped by their digest and cut into substrings in blocks of this size
 DICTIONARY = 300_000
 SAMPLE = 20_000
-RECENT = 100_000  # units that a task encoded itself and keeps for its next texts
 UNKNOWN = -1_000_000.0
 ABSENT = ()
 
@@ -48,8 +45,16 @@ def slices(batches, rows: int = 500):
             yield batch.slice(first, rows)
 
 
-def units_of(text: str | None) -> list[str]:
-    return UNITS.findall(" " + text) if text else []
+def unit_pattern(pieces: list[str]) -> re.Pattern:
+    """Matches units: characters that pieces connect, and the spaces before them."""
+    connected = {}
+    for piece in pieces:
+        letters = set(piece.strip(" "))
+        if len(piece.strip(" ")) > 1:
+            own = letters.union(*(connected.get(c, ()) for c in letters))
+            connected.update(dict.fromkeys(own, own))
+    runs = sorted({"".join(sorted(own)) for own in connected.values()}, key=lambda run: (-len(run), run))
+    return re.compile(" *(?:" + "".join(f"[{re.escape(run)}]+|" for run in runs) + "[^ ])| +")
 
 
 def piece_table(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
@@ -61,40 +66,64 @@ def piece_table(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     return spark.createDataFrame(pieces, "span string, id int, score double"), first_byte
 
 
-def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(unit, ids) for distinct units; a character without a piece is the negative of its code point, less one."""
-    longest = pieces.agg(F.max(F.length("span"))).first()[0]
-    unit = F.col("unit")
-
-    def from_here(start: Column) -> Column:
-        ends = F.sequence(F.lit(1), F.least(F.lit(longest), F.length(unit) - start))
-        return F.transform(ends, lambda n: F.struct(start.alias("start"), (start + n).alias("end"), F.substring(unit, start + 1, n).alias("span")))
-
-    spans = units.select("unit", F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.length(unit) - 1), from_here))).alias("x")).select("unit", "x.*")
-    matched = spans.join(F.broadcast(pieces), "span", "left").where("id IS NOT NULL OR end = start + 1")
-    edge = F.struct("end", "start", F.coalesce("score", F.lit(UNKNOWN)).alias("score"), F.coalesce("id", -F.ascii("span") - 1).alias("id"))
-    lattice = matched.groupBy("unit").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-    state = "array<struct<score:double,ids:array<int>>>"
-
-    def step(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["start"])
-        way = F.array(F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], F.array(edge["id"])).alias("ids")))
-        here = F.get(best, edge["end"])
-        better = F.concat(F.slice(best, 1, edge["end"]), way)
-        return F.when(here.isNull(), F.concat(best, way)).when(here["score"] < before["score"] + edge["score"], better).otherwise(best)
-
-    begin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))).cast(state)
-    return lattice.select("unit", F.aggregate("edges", begin, step, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+def encode_units(units: DataFrame, pieces: DataFrame, key: str = "unit") -> DataFrame:
+    """``key``, ``ids`` and, if there is one, ``rows`` of distinct units; a character without a piece is the negative of its code point, less one."""
+    table = pieces.collect()
+    longest = max((len(r["span"]) for r in table), default=1)
+    rows = [c for c in units.columns if c == "rows"]
+    blocks = units.select(key, *rows, "unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1, F.lit(UNIT))).alias("begin"))
+    blocks = blocks.select(key, *rows, "begin", F.substring("unit", F.col("begin") + 1, F.lit(UNIT + longest - 1)).alias("block"))
+    starts = blocks.select("*", F.explode(F.sequence(F.lit(0), F.least(F.lit(UNIT), F.length("block")) - 1)).alias("at"))
+    ends = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("block") - F.col("at")))).alias("size"))
+    start = F.col("begin") + F.col("at")
+    once = [F.when((start == 0) & (F.col("size") == 1), F.col(c)).alias(c) for c in rows]
+    spans = ends.select(key, *once, start.alias("start"), "size", F.substring("block", F.col("at") + 1, F.col("size")).alias("span"))
+    matched = spans.join(F.broadcast(pieces.select("span", "id")), "span", "left").where("id IS NOT NULL OR size = 1")
+    edge = F.struct("start", F.coalesce("id", -F.ascii("span") - 1).alias("id"))
+    lattice = matched.groupBy(key).agg(*(F.first(c, ignorenulls=True).alias(c) for c in rows), F.collect_list(edge).alias("edges"))
+
+    sizes, scores = np.ones(max((r["id"] for r in table), default=0) + 2, np.int64), np.full(max((r["id"] for r in table), default=0) + 2, UNKNOWN)
+    for r in table:
+        sizes[r["id"]], scores[r["id"]] = len(r["span"]), r["score"]
+
+    def fold(batches):
+        for batch in slices(batches, 2_000):
+            edges = batch.column("edges")
+            counts = pc.list_value_length(edges).to_numpy()
+            starts, ids = (edges.flatten().field(k).to_numpy() for k in (0, 1))
+            order = np.lexsort((starts, np.repeat(np.arange(len(counts)), counts)))
+            starts, ids = starts[order], ids[order]
+            piece = np.maximum(ids, -1)  # the last place stands for characters without a piece
+            steps = list(zip(starts.tolist(), (starts + sizes[piece]).tolist(), scores[piece].tolist(), ids.tolist()))
+            cuts = np.cumsum(counts).tolist()
+            ways = [best_way(steps[a:b]) for a, b in zip([0, *cuts], cuts)]
+            yield pa.record_batch([*(batch.column(c) for c in (key, *rows)), pa.array(ways, pa.list_(pa.int32()))], names=[key, *rows, "ids"])
+
+    return lattice.mapInArrow(fold, T.StructType([*(lattice.schema[c] for c in (key, *rows)), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+
+
+def best_way(edges: list[tuple[int, int, float, int]]) -> list[int]:
+    """Ids on the way of greatest score over (start, end, score, id), which come by start."""
+    size = max(end for _, end, _, _ in edges)
+    scores, froms, ids = [0.0] + [-inf] * size, [0] * (size + 1), [0] * (size + 1)
+    for start, end, score, i in edges:
+        if scores[start] + score > scores[end]:
+            scores[end], froms[end], ids[end] = scores[start] + score, start, i
+    way, end = [], size
+    while end:
+        way.append(ids[end])
+        end = froms[end]
+    return way[::-1]
 
 
-def frequent_units(texts: DataFrame, sample: int, most: int) -> DataFrame:
+def frequent_units(texts: DataFrame, units: re.Pattern, sample: int, most: int) -> DataFrame:
     """At most ``most`` units, the most frequent ones of about ``sample`` texts."""
 
     def count(batches):
         counts = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                counts.update(unit for unit in units_of(text) if len(unit) <= UNIT)
+                counts.update(unit for unit in units.findall(" " + text if text else "") if len(unit) <= UNIT)
         yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["unit", "n"])
 
     rate = min(1.0, sample / max(1, texts.count()))
@@ -107,39 +136,66 @@ def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, samp
     """``docs`` with ``piece_ids``. ``keep`` names the columns to return (default: all); one called piece_ids is replaced."""
     spark = docs.sparkSession
     keep = [c for c in (docs.columns if keep is None else keep) if c != "piece_ids"]
-    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("string").alias("text"))
+    docs = with_row_id(docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("string").alias("text")))
     pieces, first_byte = piece_table(spark, model_path)
-    known = encode_units(frequent_units(docs.select("text"), sample, most), pieces).toArrow()
+    pattern = unit_pattern([piece.replace("▁", " ") for piece, _, _ in load_pieces(model_path)])
+    known = encode_units(frequent_units(docs.select("text"), pattern, sample, most).repartition("unit"), pieces).toArrow().combine_chunks()
+    frequent = spark.sparkContext.broadcast(known["unit"].to_pylist())
     lists = known["ids"].combine_chunks()
-    table = with_prefixes([(r["span"], r["score"], r["id"]) for r in pieces.collect()])
-    sent = spark.sparkContext.broadcast((known["unit"].to_pylist(), np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy(), table))
+    frequent_ids = spark.sparkContext.broadcast(with_bytes(lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy(), first_byte))
 
-    def run(batches):
-        units_known, sizes_known, ids_known, table = sent.value
-        position = Lookup(zip(units_known, range(len(units_known))))
-        recent = {}
+    def numbered(batches):
+        """Each slice with its texts' units as numbers: places among the frequent ones or, below zero, among the text's others."""
+        position = Lookup(zip(frequent.value, range(len(frequent.value))))
         for batch in slices(batches):
-            places, others = [], {}
+            numbers, others = [], []
             for text in batch.column("text").to_pylist():
-                units = units_of(text)
-                at = np.fromiter(map(position.__getitem__, units), np.int64, len(units))
+                units, own = pattern.findall(" " + text if text else ""), {}
+                at = np.fromiter(map(position.__getitem__, units), np.int32, len(units))
                 for k in np.flatnonzero(at < 0).tolist():
-                    at[k] = len(units_known) + others.setdefault(units[k], len(others))
-                places.append(at)
-            if len(recent) > RECENT:
-                recent.clear()
-            for unit in others:
-                if unit not in recent:
-                    recent[unit] = np.array(best_pieces(unit, table), np.int32).tobytes()
-            found = [recent[unit] for unit in others]
-            sizes = np.concatenate([sizes_known, np.array([len(x) // 4 for x in found], np.int64)])
-            ids = np.concatenate([ids_known, np.frombuffer(b"".join(found), np.int32)])
-            begins = np.cumsum(sizes) - sizes
-            done = [with_bytes(ids[ranges(begins[at], sizes[at])], first_byte) for at in places]
-            column = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, done)]), pa.int32()), pa.array(np.concatenate(done)))
+                    at[k] = -1 - own.setdefault(units[k], len(own))
+                numbers.append(at)
+                others.append(list(own))
+            yield batch, numbers, others
+
+    def other_units(batches):
+        for batch, _, others in numbered(batches):
+            counts = [len(own) for own in others]
+            row = np.repeat(np.arange(len(counts)), counts)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.record_batch([batch.column("row_id").take(pa.array(row)), pa.array(place, pa.int32()), pa.array([u for own in others for u in own], pa.string())], names=["row_id", "place", "unit"])
+
+    def unit_numbers(batches):
+        for batch, numbers, _ in numbered(batches):
+            column = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, numbers)]), pa.int32()), pa.array(np.concatenate(numbers)))
+            yield pa.record_batch([batch.column("row_id"), batch.column("row"), column], names=["row_id", "row", "numbers"])
+
+    def piece_ids(batches):
+        ids_known, sizes_known = frequent_ids.value
+        for batch in slices(batches):
+            numbers, others = batch.column("numbers"), batch.column("others")
+            counts, own = (pc.fill_null(pc.list_value_length(x), 0).to_numpy() for x in (numbers, others))
+            row, at = np.repeat(np.arange(len(counts)), counts), numbers.flatten().to_numpy()
+            at = np.where(at < 0, len(sizes_known) + (np.cumsum(own) - own)[row] - 1 - at, at)
+            lists = others.flatten().field(1)
+            ids, sizes = with_bytes(lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy(), first_byte)
+            ids, sizes = np.concatenate([ids_known, ids]), np.concatenate([sizes_known, sizes])
+            ends = np.cumsum(np.bincount(row, sizes[at], len(counts)).astype(np.int64))
+            column = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids[ranges((np.cumsum(sizes) - sizes)[at], sizes[at])], pa.int32()))
             yield pa.record_batch([batch.column("row"), column], names=["row", "piece_ids"])
 
-    return docs.mapInArrow(run, T.StructType([docs.schema["row"], T.StructField("piece_ids", T.ArrayType(T.IntegerType()))])).select("row.*", "piece_ids")
+    row_id, ints = docs.schema["row_id"], T.ArrayType(T.IntegerType())
+    others = docs.select("row_id", "text").mapInArrow(other_units, T.StructType([row_id, T.StructField("place", T.IntegerType()), T.StructField("unit", T.StringType())]))
+    long = F.length("unit") > UNIT
+    others = others.select(F.when(long, F.concat(F.sha2("unit", 256), F.lit(" "))).otherwise(F.col("unit")).alias("key"), F.when(long, F.col("unit")).alias("long"), "row_id", "place")
+    # rows are spread by key before they are grouped: as lists they would take more room on the way. The number of
+    # partitions is given, since substrings take far more room than the rows by whose size partitions would be merged
+    distinct = others.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").groupBy("key").agg(F.first("long").alias("long"), F.collect_list(F.struct("row_id", "place")).alias("rows"))
+    encoded = encode_units(distinct.select("key", F.coalesce("long", "key").alias("unit"), "rows"), pieces, "key")
+    encoded = encoded.select(F.explode("rows").alias("at"), "ids").select("at.row_id", "at.place", "ids").repartition("row_id")
+    encoded = encoded.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("others"))
+    texts = docs.mapInArrow(unit_numbers, T.StructType([row_id, docs.schema["row"], T.StructField("numbers", ints)]))
+    return texts.join(encoded, "row_id", "left").select("row", "numbers", "others").mapInArrow(piece_ids, T.StructType([docs.schema["row"], T.StructField("piece_ids", ints)])).select("row.*", "piece_ids")
 
 
 def with_prefixes(pieces: list[tuple[str, float, int]]) -> dict[str, tuple[float, int] | None]:
@@ -179,33 +235,26 @@ def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - begins, sizes)
 
 
-def with_bytes(ids: np.ndarray, first_byte: int) -> np.ndarray:
-    """The ids with the byte pieces of the characters that stand there as negative numbers."""
+def with_bytes(ids: np.ndarray, sizes: np.ndarray, first_byte: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of units, one after the other, and their number for each unit, with byte pieces for the characters that stand there as negative numbers."""
     lacking = np.flatnonzero(ids < 0)
-    if not len(lacking):
-        return ids
-    parts, done = [], 0
-    for at in lacking.tolist():
-        parts += [ids[done:at], np.frombuffer(chr(-int(ids[at]) - 1).encode(), np.uint8).astype(np.int32) + first_byte]
-        done = at + 1
-    return np.concatenate([*parts, ids[done:]])
+    encoded = [chr(-i - 1).encode() for i in ids[lacking].tolist()]
+    times = np.ones(len(ids), np.int64)
+    times[lacking] = [len(x) for x in encoded]
+    full = np.repeat(ids, times)
+    full[full < 0] = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int32) + first_byte
+    return full, np.bincount(np.repeat(np.arange(len(sizes)), sizes), times, len(sizes)).astype(np.int64)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its piece_ids; an input column of this name is replaced."""
     _, first_byte = piece_table(encoded.sparkSession, model_path)
     spans = {i: piece.replace("▁", " ").encode() for piece, i, _ in load_pieces(model_path)} | {first_byte + b: bytes([b]) for b in range(256)}
-    encoded = encoded.drop("decoded")
-
-    def run(batches):
-        for batch in slices(batches):
-            lists = batch.column("piece_ids")
-            parts = list(map(spans.__getitem__, lists.flatten().to_numpy().tolist()))
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()).tolist()
-            texts = [b"".join(parts[a:b])[1:].decode() for a, b in zip([0, *ends], ends)]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))
+    # each byte is a character of ISO-8859-1 until all pieces are together, as a character may be spread over several pieces
+    table = F.from_json(F.lit(json.dumps([spans.get(i, b"").decode("latin-1") for i in range(max(spans) + 1)])), "array<string>")
+    joined = F.array_join(F.transform("piece_ids", lambda i: F.get(table, i)), "")
+    text = F.decode(F.encode(joined, "ISO-8859-1"), "UTF-8")
+    return encoded.withColumn("decoded", F.coalesce(F.substring(text, 2, 2**31 - 1), F.lit("")))
 
 
 def encode_documents(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
