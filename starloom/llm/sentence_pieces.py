@@ -29,22 +29,16 @@ from pyspark.sql import types as T
 
 from starloom.llm.lm_scoring import Lookup, least_count
 from starloom.llm.pieces import default_model_path, load_pieces
-from starloom.llm.text import read_table, stored, with_row_id
+from starloom.llm.text import read_table, slices, stored, with_row_id
 
 UNIT = 256  # longer units are grouped by their digest and cut into substrings in blocks of this size
+TOGETHER = 64  # the best ways through units up to this length are sought at once
 DICTIONARY = 300_000
 SAMPLE = 20_000
 UNKNOWN = -1_000_000.0
 ABSENT = ()
 
 
-def slices(batches, rows: int = 500):
-    """The batches in smaller parts: ids take many times the room of their text."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
-
-
 def unit_pattern(pieces: list[str]) -> re.Pattern:
     """Matches units: characters that pieces connect, and the spaces before them."""
     connected = {}
@@ -66,40 +60,87 @@ def piece_table(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     return spark.createDataFrame(pieces, "span string, id int, score double"), first_byte
 
 
-def encode_units(units: DataFrame, pieces: DataFrame, key: str = "unit") -> DataFrame:
-    """``key``, ``ids`` and, if there is one, ``rows`` of distinct units; a character without a piece is the negative of its code point, less one."""
+def whole(batches, first: str):
+    """The rows anew in batches that divide no group; a group begins where the column ``first`` is not NULL."""
+    held = []
+    for batch in batches:
+        begins = np.flatnonzero(batch.column(first).is_valid())
+        if len(begins):
+            held.append(batch.slice(0, begins[-1]))
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+        held.append(batch.slice(begins[-1] if len(begins) else 0))
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``units`` with ``ids``, in the same order; a character without a piece is the negative of its code point, less one.
+
+    A unit's substrings are made and matched where the unit is, by a broadcast join, so its lattice arrives in one piece and needs no grouping.
+    """
     table = pieces.collect()
     longest = max((len(r["span"]) for r in table), default=1)
-    rows = [c for c in units.columns if c == "rows"]
-    blocks = units.select(key, *rows, "unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1, F.lit(UNIT))).alias("begin"))
-    blocks = blocks.select(key, *rows, "begin", F.substring("unit", F.col("begin") + 1, F.lit(UNIT + longest - 1)).alias("block"))
+    blocks = units.select(F.struct("*").alias("given"), "unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1, F.lit(UNIT))).alias("begin"))
+    blocks = blocks.select("given", "begin", F.substring("unit", F.col("begin") + 1, F.lit(UNIT + longest - 1)).alias("block"))
     starts = blocks.select("*", F.explode(F.sequence(F.lit(0), F.least(F.lit(UNIT), F.length("block")) - 1)).alias("at"))
     ends = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("block") - F.col("at")))).alias("size"))
     start = F.col("begin") + F.col("at")
-    once = [F.when((start == 0) & (F.col("size") == 1), F.col(c)).alias(c) for c in rows]
-    spans = ends.select(key, *once, start.alias("start"), "size", F.substring("block", F.col("at") + 1, F.col("size")).alias("span"))
+    once = F.when((start == 0) & (F.col("size") == 1), F.col("given")).alias("given")
+    spans = ends.select(once, start.alias("start"), "size", F.substring("block", F.col("at") + 1, F.col("size")).alias("span"))
     matched = spans.join(F.broadcast(pieces.select("span", "id")), "span", "left").where("id IS NOT NULL OR size = 1")
-    edge = F.struct("start", F.coalesce("id", -F.ascii("span") - 1).alias("id"))
-    lattice = matched.groupBy(key).agg(*(F.first(c, ignorenulls=True).alias(c) for c in rows), F.collect_list(edge).alias("edges"))
+    lattice = matched.select("given", "start", F.coalesce("id", -F.ascii("span") - 1).alias("id"))
 
     sizes, scores = np.ones(max((r["id"] for r in table), default=0) + 2, np.int64), np.full(max((r["id"] for r in table), default=0) + 2, UNKNOWN)
     for r in table:
         sizes[r["id"]], scores[r["id"]] = len(r["span"]), r["score"]
 
     def fold(batches):
-        for batch in slices(batches, 2_000):
-            edges = batch.column("edges")
-            counts = pc.list_value_length(edges).to_numpy()
-            starts, ids = (edges.flatten().field(k).to_numpy() for k in (0, 1))
-            order = np.lexsort((starts, np.repeat(np.arange(len(counts)), counts)))
-            starts, ids = starts[order], ids[order]
+        for batch in whole(batches, "given"):
+            begins = np.flatnonzero(batch.column("given").is_valid())
+            starts, ids = (batch.column(c).to_numpy() for c in ("start", "id"))
             piece = np.maximum(ids, -1)  # the last place stands for characters without a piece
-            steps = list(zip(starts.tolist(), (starts + sizes[piece]).tolist(), scores[piece].tolist(), ids.tolist()))
-            cuts = np.cumsum(counts).tolist()
-            ways = [best_way(steps[a:b]) for a, b in zip([0, *cuts], cuts)]
-            yield pa.record_batch([*(batch.column(c) for c in (key, *rows)), pa.array(ways, pa.list_(pa.int32()))], names=[key, *rows, "ids"])
-
-    return lattice.mapInArrow(fold, T.StructType([*(lattice.schema[c] for c in (key, *rows)), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+            found, counts = best_ways(begins, starts, sizes[piece], scores[piece], ids, longest)
+            column = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(found, pa.int32()))
+            yield pa.record_batch([batch.column("given").take(pa.array(begins)), column], names=["given", "ids"])
+
+    return lattice.mapInArrow(fold, T.StructType([lattice.schema["given"], T.StructField("ids", T.ArrayType(T.IntegerType()))])).select("given.*", "ids")
+
+
+def best_ways(begins: np.ndarray, starts: np.ndarray, sizes: np.ndarray, scores: np.ndarray, ids: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids on the way of greatest score through each unit, one after the other, and their number. ``begins``: each unit's first edge.
+
+    Short units are followed together, a character at a time; long ones on their own.
+    """
+    ends = starts + sizes
+    lengths, cuts = np.maximum.reduceat(ends, begins), np.append(begins, len(starts))
+    short = lengths <= TOGETHER
+    row = np.repeat(np.cumsum(short) - 1, np.diff(cuts))
+    own = np.repeat(short, np.diff(cuts))
+    many, length = int(short.sum()), int(lengths[short].max(initial=0))
+    # by unit, end and start, from the farthest start to the nearest
+    gains, named = np.full((many, length + 1, longest), -inf), np.zeros((many, length + 1, longest), np.int32)
+    at = row[own], ends[own], longest - sizes[own]
+    gains[at], named[at] = scores[own], ids[own]
+    best, choice = np.full((many, longest + length + 1), -inf), np.zeros((many, length + 1), np.int64)
+    best[:, longest] = 0
+    for end in range(1, length + 1):
+        ways = best[:, end : end + longest] + gains[:, end]
+        choice[:, end] = ways.argmax(1)
+        best[:, end + longest] = ways.max(1)
+    unit, end, steps = np.arange(many), lengths[short], []
+    place = np.flatnonzero(short)
+    while len(unit):
+        chosen = choice[unit, end]
+        steps.append((place[unit], named[unit, end, chosen]))
+        end = end - longest + chosen
+        unit, end = unit[end > 0], end[end > 0]
+    for k in np.flatnonzero(~short).tolist():
+        edges = slice(cuts[k], cuts[k + 1])
+        way = best_way(list(zip(starts[edges].tolist(), ends[edges].tolist(), scores[edges].tolist(), ids[edges].tolist())))
+        steps.append((np.full(len(way), k), np.array(way[::-1], np.int32)))
+    units, found = (np.concatenate(x)[::-1] for x in zip(*steps))
+    return found[np.argsort(units, kind="stable")], np.bincount(units, minlength=len(begins))
 
 
 def best_way(edges: list[tuple[int, int, float, int]]) -> list[int]:
@@ -117,7 +158,7 @@ def best_way(edges: list[tuple[int, int, float, int]]) -> list[int]:
 
 
 def frequent_units(texts: DataFrame, units: re.Pattern, sample: int, most: int) -> DataFrame:
-    """At most ``most`` units, the most frequent ones of about ``sample`` texts."""
+    """(unit, n) of at most ``most`` units, the most frequent ones of about ``sample`` texts."""
 
     def count(batches):
         counts = Counter()
@@ -129,7 +170,7 @@ def frequent_units(texts: DataFrame, units: re.Pattern, sample: int, most: int)
     rate = min(1.0, sample / max(1, texts.count()))
     counts = texts.sample(rate, seed=1).mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
     counts = stored(counts, "unit-counts")
-    return counts.where(F.col("n") >= least_count(counts, most)).select("unit")
+    return counts.where(F.col("n") >= least_count(counts, most))
 
 
 def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, sample: int = SAMPLE, most: int = DICTIONARY) -> DataFrame:
@@ -139,7 +180,7 @@ def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, samp
     docs = with_row_id(docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("string").alias("text")))
     pieces, first_byte = piece_table(spark, model_path)
     pattern = unit_pattern([piece.replace("▁", " ") for piece, _, _ in load_pieces(model_path)])
-    known = encode_units(frequent_units(docs.select("text"), pattern, sample, most).repartition("unit"), pieces).toArrow().combine_chunks()
+    known = encode_units(frequent_units(docs.select("text"), pattern, sample, most).repartition("unit"), pieces).toArrow().sort_by([("n", "descending"), ("unit", "ascending")]).combine_chunks()
     frequent = spark.sparkContext.broadcast(known["unit"].to_pylist())
     lists = known["ids"].combine_chunks()
     frequent_ids = spark.sparkContext.broadcast(with_bytes(lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy(), first_byte))
@@ -167,15 +208,16 @@ def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, samp
 
     def unit_numbers(batches):
         for batch, numbers, _ in numbered(batches):
-            column = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, numbers)]), pa.int32()), pa.array(np.concatenate(numbers)))
-            yield pa.record_batch([batch.column("row_id"), batch.column("row"), column], names=["row_id", "row", "numbers"])
+            packed = [pa.compress(at, "zstd", asbytes=True) for at in numbers]  # low numbers are the most frequent: packed, they take half the room on the way
+            yield pa.record_batch([batch.column("row_id"), batch.column("row"), pa.array([len(at) for at in numbers], pa.int32()), pa.array(packed, pa.binary())], names=["row_id", "row", "units", "numbers"])
 
     def piece_ids(batches):
         ids_known, sizes_known = frequent_ids.value
         for batch in slices(batches):
-            numbers, others = batch.column("numbers"), batch.column("others")
-            counts, own = (pc.fill_null(pc.list_value_length(x), 0).to_numpy() for x in (numbers, others))
-            row, at = np.repeat(np.arange(len(counts)), counts), numbers.flatten().to_numpy()
+            counts, others = batch.column("units").to_numpy(), batch.column("others")
+            own = pc.fill_null(pc.list_value_length(others), 0).to_numpy()
+            numbers = [pa.decompress(x, 4 * n, "zstd", asbytes=True) for x, n in zip(batch.column("numbers").to_pylist(), counts.tolist())]
+            row, at = np.repeat(np.arange(len(counts)), counts), np.frombuffer(b"".join(numbers), np.int32)
             at = np.where(at < 0, len(sizes_known) + (np.cumsum(own) - own)[row] - 1 - at, at)
             lists = others.flatten().field(1)
             ids, sizes = with_bytes(lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy(), first_byte)
@@ -191,11 +233,11 @@ def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, samp
     # rows are spread by key before they are grouped: as lists they would take more room on the way. The number of
     # partitions is given, since substrings take far more room than the rows by whose size partitions would be merged
     distinct = others.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").groupBy("key").agg(F.first("long").alias("long"), F.collect_list(F.struct("row_id", "place")).alias("rows"))
-    encoded = encode_units(distinct.select("key", F.coalesce("long", "key").alias("unit"), "rows"), pieces, "key")
+    encoded = encode_units(distinct.select(F.coalesce("long", "key").alias("unit"), "rows"), pieces)
     encoded = encoded.select(F.explode("rows").alias("at"), "ids").select("at.row_id", "at.place", "ids").repartition("row_id")
     encoded = encoded.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("others"))
-    texts = docs.mapInArrow(unit_numbers, T.StructType([row_id, docs.schema["row"], T.StructField("numbers", ints)]))
-    return texts.join(encoded, "row_id", "left").select("row", "numbers", "others").mapInArrow(piece_ids, T.StructType([docs.schema["row"], T.StructField("piece_ids", ints)])).select("row.*", "piece_ids")
+    texts = docs.mapInArrow(unit_numbers, T.StructType([row_id, docs.schema["row"], T.StructField("units", T.IntegerType()), T.StructField("numbers", T.BinaryType())]))
+    return texts.join(encoded, "row_id", "left").select("row", "units", "numbers", "others").mapInArrow(piece_ids, T.StructType([docs.schema["row"], T.StructField("piece_ids", ints)])).select("row.*", "piece_ids")
 
 
 def with_prefixes(pieces: list[tuple[str, float, int]]) -> dict[str, tuple[float, int] | None]:

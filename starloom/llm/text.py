@@ -47,6 +47,13 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def slices(batches, rows: int = 500):
+    """The batches in smaller parts: words, hashes and ids take many times the room of their text."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def byte_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The texts as UTF-8 bytes, NULL as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
