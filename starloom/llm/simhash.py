@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from starloom.llm.components import connected_components
-from starloom.llm.text import byte_texts, read_table, stored, with_row_id, word_blocks
+from starloom.llm.text import byte_texts, read_table, slices, stored, with_row_id, word_blocks
 
 SHINGLE = 3
 DISTANCE = 2
@@ -61,7 +61,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE, keep: list[str] |
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("string").alias("text"))
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             for first, last, words, lengths in word_blocks(byte_texts(batch.column("text"))):
                 hashes, sizes, at = [], [], 0
                 for n in lengths:
