@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from itertools import filterfalse
 from math import inf
 
 import numpy as np
@@ -74,9 +75,10 @@ def whole(batches, first: str):
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
+def encode_units(units: DataFrame, pieces: DataFrame, first_byte: int | None = None) -> DataFrame:
     """``units`` with ``ids``, in the same order; a character without a piece is the negative of its code point, less one.
 
+    With ``first_byte``, the id of byte piece 0, such a character becomes byte pieces; ids are then short integers if all ids fit.
     A unit's substrings are made and matched where the unit is, by a broadcast join, so its lattice arrives in one piece and needs no grouping.
     """
     table = pieces.collect()
@@ -91,9 +93,11 @@ def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
     matched = spans.join(F.broadcast(pieces.select("span", "id")), "span", "left").where("id IS NOT NULL OR size = 1")
     lattice = matched.select("given", "start", F.coalesce("id", -F.ascii("span") - 1).alias("id"))
 
-    sizes, scores = np.ones(max((r["id"] for r in table), default=0) + 2, np.int64), np.full(max((r["id"] for r in table), default=0) + 2, UNKNOWN)
+    last = max((r["id"] for r in table), default=0)
+    sizes, scores = np.ones(last + 2, np.int64), np.full(last + 2, UNKNOWN)
     for r in table:
         sizes[r["id"]], scores[r["id"]] = len(r["span"]), r["score"]
+    short = first_byte is not None and max(last, first_byte + 255) < 2**15
 
     def fold(batches):
         for batch in whole(batches, "given"):
@@ -101,10 +105,12 @@ def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
             starts, ids = (batch.column(c).to_numpy() for c in ("start", "id"))
             piece = np.maximum(ids, -1)  # the last place stands for characters without a piece
             found, counts = best_ways(begins, starts, sizes[piece], scores[piece], ids, longest)
-            column = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(found, pa.int32()))
+            if first_byte is not None:
+                found, counts = with_bytes(found, counts, first_byte)
+            column = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(found.astype(np.int16 if short else np.int32)))
             yield pa.record_batch([batch.column("given").take(pa.array(begins)), column], names=["given", "ids"])
 
-    return lattice.mapInArrow(fold, T.StructType([lattice.schema["given"], T.StructField("ids", T.ArrayType(T.IntegerType()))])).select("given.*", "ids")
+    return lattice.mapInArrow(fold, T.StructType([lattice.schema["given"], T.StructField("ids", T.ArrayType(T.ShortType() if short else T.IntegerType()))])).select("given.*", "ids")
 
 
 def best_ways(begins: np.ndarray, starts: np.ndarray, sizes: np.ndarray, scores: np.ndarray, ids: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,48 +186,51 @@ def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, samp
     docs = with_row_id(docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"), F.col("text").cast("string").alias("text")))
     pieces, first_byte = piece_table(spark, model_path)
     pattern = unit_pattern([piece.replace("▁", " ") for piece, _, _ in load_pieces(model_path)])
-    known = encode_units(frequent_units(docs.select("text"), pattern, sample, most).repartition("unit"), pieces).toArrow().sort_by([("n", "descending"), ("unit", "ascending")]).combine_chunks()
+    known = encode_units(frequent_units(docs.select("text"), pattern, sample, most).repartition("unit"), pieces, first_byte).toArrow().sort_by([("n", "descending"), ("unit", "ascending")]).combine_chunks()
     frequent = spark.sparkContext.broadcast(known["unit"].to_pylist())
     lists = known["ids"].combine_chunks()
-    frequent_ids = spark.sparkContext.broadcast(with_bytes(lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy(), first_byte))
+    frequent_ids = spark.sparkContext.broadcast((lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)))
 
-    def numbered(batches):
-        """Each slice with its texts' units as numbers: places among the frequent ones or, below zero, among the text's others."""
-        position = Lookup(zip(frequent.value, range(len(frequent.value))))
-        for batch in slices(batches):
-            numbers, others = [], []
-            for text in batch.column("text").to_pylist():
-                units, own = pattern.findall(" " + text if text else ""), {}
-                at = np.fromiter(map(position.__getitem__, units), np.int32, len(units))
-                for k in np.flatnonzero(at < 0).tolist():
-                    at[k] = -1 - own.setdefault(units[k], len(own))
-                numbers.append(at)
-                others.append(list(own))
-            yield batch, numbers, others
+    def units_of(batch):
+        return (pattern.findall(" " + text if text else "") for text in batch.column("text").to_pylist())
 
     def other_units(batches):
-        for batch, _, others in numbered(batches):
+        """Each text's units that are not among the frequent ones, once, with their places in order of first occurrence."""
+        known = frozenset(frequent.value)
+        for batch in slices(batches):
+            others = [list(dict.fromkeys(filterfalse(known.__contains__, units))) for units in units_of(batch)]
             counts = [len(own) for own in others]
             row = np.repeat(np.arange(len(counts)), counts)
             place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.record_batch([batch.column("row_id").take(pa.array(row)), pa.array(place, pa.int32()), pa.array([u for own in others for u in own], pa.string())], names=["row_id", "place", "unit"])
 
     def unit_numbers(batches):
-        for batch, numbers, _ in numbered(batches):
-            packed = [pa.compress(at, "zstd", asbytes=True) for at in numbers]  # low numbers are the most frequent: packed, they take half the room on the way
-            yield pa.record_batch([batch.column("row_id"), batch.column("row"), pa.array([len(at) for at in numbers], pa.int32()), pa.array(packed, pa.binary())], names=["row_id", "row", "units", "numbers"])
+        """Each text's units as numbers: places among the frequent ones or, below zero, among the text's others."""
+        position = Lookup(zip(frequent.value, range(len(frequent.value))))
+        for batch in slices(batches):
+            sizes, packed = [], []
+            for units in units_of(batch):
+                at, own = np.fromiter(map(position.__getitem__, units), np.int32, len(units)), {}
+                for k in np.flatnonzero(at < 0).tolist():
+                    at[k] = -1 - own.setdefault(units[k], len(own))
+                sizes.append(len(at))
+                packed.append(pack(at))
+            yield pa.record_batch([batch.column("row_id"), batch.column("row"), pa.array(sizes, pa.int32()), pa.array(packed, pa.binary())], names=["row_id", "row", "units", "numbers"])
 
     def piece_ids(batches):
         ids_known, sizes_known = frequent_ids.value
         for batch in slices(batches):
             counts, others = batch.column("units").to_numpy(), batch.column("others")
             own = pc.fill_null(pc.list_value_length(others), 0).to_numpy()
-            numbers = [pa.decompress(x, 4 * n, "zstd", asbytes=True) for x, n in zip(batch.column("numbers").to_pylist(), counts.tolist())]
-            row, at = np.repeat(np.arange(len(counts)), counts), np.frombuffer(b"".join(numbers), np.int32)
-            at = np.where(at < 0, len(sizes_known) + (np.cumsum(own) - own)[row] - 1 - at, at)
-            lists = others.flatten().field(1)
-            ids, sizes = with_bytes(lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy(), first_byte)
-            ids, sizes = np.concatenate([ids_known, ids]), np.concatenate([sizes_known, sizes])
+            row, at = np.repeat(np.arange(len(counts)), counts), np.concatenate([unpack(x, n) for x, n in zip(batch.column("numbers").to_pylist(), counts.tolist())])
+            # a text's other units come in any order, each with its place among them
+            places, lists = others.flatten().flatten()
+            before = np.cumsum(own) - own
+            order = np.empty(len(places), np.int64)
+            order[np.repeat(before, own) + places.to_numpy()] = np.arange(len(places))
+            other = at < 0
+            at[other] = len(sizes_known) + order[before[row[other]] - 1 - at[other]]
+            ids, sizes = np.concatenate([ids_known, lists.flatten().to_numpy()]), np.concatenate([sizes_known, pc.list_value_length(lists).to_numpy()])
             ends = np.cumsum(np.bincount(row, sizes[at], len(counts)).astype(np.int64))
             column = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids[ranges((np.cumsum(sizes) - sizes)[at], sizes[at])], pa.int32()))
             yield pa.record_batch([batch.column("row"), column], names=["row", "piece_ids"])
@@ -229,15 +238,18 @@ def encode(docs: DataFrame, model_path: str, keep: list[str] | None = None, samp
     row_id, ints = docs.schema["row_id"], T.ArrayType(T.IntegerType())
     others = docs.select("row_id", "text").mapInArrow(other_units, T.StructType([row_id, T.StructField("place", T.IntegerType()), T.StructField("unit", T.StringType())]))
     long = F.length("unit") > UNIT
-    others = others.select(F.when(long, F.concat(F.sha2("unit", 256), F.lit(" "))).otherwise(F.col("unit")).alias("key"), F.when(long, F.col("unit")).alias("long"), "row_id", "place")
+    # rows that differ in few places take less room on the way: numbers are plain columns, and the text comes last
+    key = F.when(long, F.concat(F.sha2("unit", 256), F.lit(" "))).otherwise(F.col("unit")).alias("key")
+    others = others.select("row_id.file", F.col("row_id.place").alias("line"), "place", F.when(long, F.col("unit")).alias("long"), key)
     # rows are spread by key before they are grouped: as lists they would take more room on the way. The number of
     # partitions is given, since substrings take far more room than the rows by whose size partitions would be merged
-    distinct = others.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").groupBy("key").agg(F.first("long").alias("long"), F.collect_list(F.struct("row_id", "place")).alias("rows"))
-    encoded = encode_units(distinct.select(F.coalesce("long", "key").alias("unit"), "rows"), pieces)
-    encoded = encoded.select(F.explode("rows").alias("at"), "ids").select("at.row_id", "at.place", "ids").repartition("row_id")
-    encoded = encoded.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("others"))
+    distinct = others.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").groupBy("key").agg(F.first("long").alias("long"), F.collect_list(F.struct("file", "line", "place")).alias("rows"))
+    encoded = encode_units(distinct.select(F.coalesce("long", "key").alias("unit"), "rows"), pieces, first_byte)
+    encoded = encoded.select(F.explode("rows").alias("at"), "ids").select("at.*", "ids").repartition("file", "line")
+    encoded = encoded.groupBy("file", "line").agg(F.collect_list(F.struct("place", "ids")).alias("others"))
     texts = docs.mapInArrow(unit_numbers, T.StructType([row_id, docs.schema["row"], T.StructField("units", T.IntegerType()), T.StructField("numbers", T.BinaryType())]))
-    return texts.join(encoded, "row_id", "left").select("row", "units", "numbers", "others").mapInArrow(piece_ids, T.StructType([docs.schema["row"], T.StructField("piece_ids", ints)])).select("row.*", "piece_ids")
+    texts = texts.select(F.col("row_id.file"), F.col("row_id.place").alias("line"), "row", "units", "numbers")
+    return texts.join(encoded, ["file", "line"], "left").select("row", "units", "numbers", "others").mapInArrow(piece_ids, T.StructType([docs.schema["row"], T.StructField("piece_ids", ints)])).select("row.*", "piece_ids")
 
 
 def with_prefixes(pieces: list[tuple[str, float, int]]) -> dict[str, tuple[float, int] | None]:
@@ -272,6 +284,17 @@ def best_pieces(unit: str, table: dict[str, tuple[float, int] | None]) -> list[i
     return way[::-1]
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers compressed, the lowest bytes of all first: low numbers are the most frequent, so the higher bytes take little room."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``pack`` was given."""
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
+
+
 def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """begin, begin + 1, ... of each size, one after the other."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - begins, sizes)
